@@ -8,8 +8,9 @@ from skyblotter.schemas import FLAGS
 
 
 def _json_string(c):
-    """A JSON string literal of a text column (standard escaping)."""
-    return F.regexp_replace(F.regexp_replace(F.to_json(F.array(c)), r"^\[", ""), r"\]$", "")
+    """A JSON string literal of a text column (standard escaping); NULL stays NULL."""
+    literal = F.regexp_replace(F.regexp_replace(F.to_json(F.array(c)), r"^\[", ""), r"\]$", "")
+    return F.when(c.isNotNull(), literal)
 
 
 def _members(pairs):

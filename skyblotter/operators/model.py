@@ -35,15 +35,20 @@ def split_recent(daily: DataFrame, test_share: float = 0.2) -> tuple[DataFrame,
     return daily.where(F.col("event_date") < cutoff), daily.where(F.col("event_date") >= cutoff)
 
 
-def fit_and_predict(daily: DataFrame, features: DataFrame, test_share: float = 0.2,
-                    reg_param: float = 1.0) -> DataFrame:
-    """Train on the older dates and predict the held-out recent ones.
-
-    Returns event_date, actual and predicted for every test date.
-    """
-    rows = daily.select("event_date", F.col("total_crime").cast("double").alias("y")).join(
+def daily_feature_rows(daily: DataFrame, features: DataFrame) -> DataFrame:
+    """One row per date with incidents: label ``y`` and the day's weather features."""
+    return daily.select("event_date", F.col("total_crime").cast("double").alias("y")).join(
         features, "event_date", "left"
     )
+
+
+def fit_and_predict(rows: DataFrame, test_share: float = 0.2, reg_param: float = 1.0) -> DataFrame:
+    """Train on the older dates of ``daily_feature_rows`` and predict the recent ones.
+
+    The training steps run several small jobs over ``rows``; pass a stored table so they
+    do not recompute the incident joins. Returns event_date, actual and predicted for
+    every test date.
+    """
     rows = rows.select(
         "*",
         F.weekday("event_date").alias("wd"),

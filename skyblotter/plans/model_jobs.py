@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyblotter.functions.dates import date_from_parts
 from skyblotter.operators.analytics import daily_condition_counts, site_weather
-from skyblotter.operators.model import day_weather_features, fit_and_predict
+from skyblotter.operators.model import day_weather_features, daily_feature_rows, fit_and_predict
 from skyblotter.plans.inputs import Inputs
 from skyblotter.plans.jobs import weather_joined
 from skyblotter.schemas import FLAGS
@@ -18,7 +18,9 @@ def daily_count_weather_model(spark: SparkSession, source_dir: str) -> DataFrame
     i = Inputs(spark, source_dir)
     daily = daily_condition_counts(weather_joined(spark, source_dir))
     features = day_weather_features(site_weather(i.weather_summary(), i.stations()))
-    return fit_and_predict(daily, features)
+    path = f"{job_root(spark, 'daily_count_weather_model', source_dir)}/daily_features"
+    rows = overwrite_table(daily_feature_rows(daily, features), path, "parquet")
+    return fit_and_predict(rows)
 
 
 def build_weather_history(observations: DataFrame) -> DataFrame:

@@ -229,3 +229,8 @@ def race_outcomes(crime: DataFrame, weather: DataFrame, interval_seconds: int =
         F.when(status == "counted", F.concat(F.col("m.year"), F.col("m.month"))).alias("month_key"),
         F.when(status == "counted", F.col("weather_seq")).alias("weather_seq"),
     )
+
+
+def unmatched_incidents(outcomes: DataFrame) -> DataFrame:
+    """Accepted incident messages that found no weather report yet (not counted)."""
+    return outcomes.where(F.col("status") == "no_weather")

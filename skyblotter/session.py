@@ -1,6 +1,8 @@
 """Session-level helpers: where jobs keep their tables, and size-checked broadcasts."""
 
 import hashlib
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +12,29 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Shared folder for written tables and stream checkpoints.
+    """Shared folder for written tables, stream checkpoints and cut lineage.
 
-    Uses the cluster's ``spark.checkpoint.dir``; falls back to the SparkContext's
-    checkpoint folder and then to the SQL warehouse, both cluster-level settings.
+    This is the cluster's ``spark.checkpoint.dir``, or else the SparkContext's checkpoint
+    folder. Only a session that runs on a single machine may go without: it gets a
+    temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = tempfile.mkdtemp(prefix="skyblotter-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared folder, so that lost executors don't matter."""
+    storage_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_root(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job over one input folder within this application.
 

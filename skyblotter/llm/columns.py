@@ -2,13 +2,26 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Six ASCII characters part words; everything else, other spaces included, belongs to them.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Rows sent to a Python worker at once. Texts are far longer than what Spark's default is meant for.
+BATCH_ROWS = 1000
+
+
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` alone, for functions that get them in Arrow batches.
+
+    Sets the session's batch size to ``BATCH_ROWS``, so that batches of long texts fit in a worker.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs.select("doc_id", "text")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, also where lambdas use it repeatedly."""
     return F.transform(F.array(value), body)[0]

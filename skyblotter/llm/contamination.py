@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyblotter.llm.columns import id_and_text
 from skyblotter.llm.hashing import text_bytes, text_slices
 
 Q = 12
@@ -160,7 +161,7 @@ def _block_matches(docs: DataFrame, index: ItemIndex) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=["doc_id", "item_id", "first_byte", "last_byte", "edits"])
 
-    return docs.select("doc_id", "text").mapInArrow(match, MATCH)
+    return id_and_text(docs).mapInArrow(match, MATCH)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

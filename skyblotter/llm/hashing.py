@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
-PIECE_BYTES = 1 << 21
-SLICE_BYTES = 1 << 23
+PIECE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 21
 
 # Words are what stands between these six ASCII characters: space and \t \n \v \f \r.
 IS_SPACE = np.zeros(256, bool)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyblotter.llm.columns import id_and_text
 from skyblotter.llm.hashing import text_bytes, text_slices
 
 WINDOW = 256
@@ -167,7 +168,7 @@ def identify_languages(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    return id_and_text(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyblotter.llm.columns import id_and_text
 from skyblotter.llm.components import connected_components
 from skyblotter.llm.hashing import WORD_BASE, hash_words, mix, text_slices, window_hashes
 from skyblotter.session import checkpointed
@@ -24,7 +25,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Two documents of similarity 0.8 miss all 36 bands of 5 values with a chance below 1e-6.
 BANDS, BAND_VALUES = 36, 5
-CHUNK_SHINGLES = 1_000_000
+CHUNK_SHINGLES = 500_000
 
 _values = np.random.default_rng(20240601).integers(0, 1 << 32, (2, BANDS * BAND_VALUES // 2, 1), dtype=np.uint64)
 FACTORS, SHIFTS = (_values[0] | np.uint64(1)).astype(np.uint32), _values[1].astype(np.uint32)
@@ -124,7 +125,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
                 pa.array([band_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
             ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
-    docs = docs.select("doc_id", "text")
+    docs = id_and_text(docs)
     sketches = checkpointed(docs.mapInArrow(sketch, SKETCH))
     one = F.min(F.struct("doc_id", "n_shingles", "bands")).alias("one")  # of equal sets, the first stands for all
     distinct = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(one).select("set_a", "set_b", "one.*")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyblotter.llm.columns import id_and_text
 from skyblotter.llm.hashing import text_slices
 from skyblotter.llm.tokens import tokenizer_file, word_encoder
 from skyblotter.session import checkpointed
@@ -48,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                 names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(pieces, PIECES)
+    return id_and_text(docs).mapInArrow(pieces, PIECES)
 
 
 def _exact_filling(left: np.ndarray, gap: int) -> tuple[int, ...] | None:

@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_BYTES = 1 << 23
+from skyblotter.llm.columns import id_and_text
+
+TILE_BYTES = 1 << 22
 
 
 @dataclass
@@ -29,7 +31,7 @@ def tiled(docs: DataFrame, tile_bytes: int = TILE_BYTES) -> Tiles:
     """``doc_id`` and ``text`` with the number of each document's tile."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // tile_bytes + 1
-    return Tiles(docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("tile")), count)
+    return Tiles(id_and_text(docs).withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), count)
 
 
 def in_order(table: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from skyblotter.llm.hashing import hash_words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 250_000
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -40,7 +40,9 @@ class WordEncoder:
         self.ids = np.empty(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encoded: list[list[int]] = []
+        for i in range(0, len(words), 4096):
+            encoded += [e.ids for e in self.tokenizer.encode_batch_fast(words[i : i + 4096], add_special_tokens=False)]
         self.known.update(zip(hashes.tolist(), range(len(self.known), len(self.known) + len(words))))
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyblotter.llm.columns import id_and_text
 from skyblotter.llm.hashing import mix, text_slices
 from skyblotter.llm.tokens import tokenizer_file, word_encoder
 from skyblotter.session import checkpointed, storage_root
@@ -72,7 +73,7 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
             total += int((np.diff(first) // length + 1).sum())
         yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "n": total}])
 
-    docs = docs.select("doc_id", "text")
+    docs = id_and_text(docs)
     counts = {r["part"]: r["n"] for r in docs.mapInArrow(count, "part long, n long").collect()}  # one row a partition
     before, total = {}, 0
     for part in sorted(counts):

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fractional part: the only shapes that convert.
-NUMBER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+NUMBER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 
 def _col(c):

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Leading month/day/year of an export date, after optional spaces; the rest is ignored.
 EXPORT_DATE_PREFIX = r"^ *([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"
 
+# Digits alone; unlike $, \z doesn't accept a line break after them.
+DIGITS = r"^[0-9]+\z"
+
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
@@ -39,7 +42,7 @@ def normalize_date(text) -> Column:
 def date_from_digit_strings(year, month, day) -> Column:
     """A DATE from three strings of ASCII digits (leading zeros allowed, nothing else)."""
     y, m, d = _col(year), _col(month), _col(day)
-    digits = y.rlike("^[0-9]+$") & m.rlike("^[0-9]+$") & d.rlike("^[0-9]+$")
+    digits = y.rlike(DIGITS) & m.rlike(DIGITS) & d.rlike(DIGITS)
     return F.when(
         digits,
         date_from_parts(y.try_cast("int"), m.try_cast("int"), d.try_cast("int")),

@@ -22,9 +22,16 @@ WEATHER = "weather"
 # Reasons a message is set aside, in the order they are checked.
 REASONS = ("not_json", "missing_field", "bad_date", "bad_flag")
 
-# Text that starts with '{' and ends with '}' (surrounding whitespace allowed); together
-# with the parse this rejects trailing text after the object.
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    Spark's parser ignores what follows the first value. Inside an array that would break the
+    array, or make it longer, which the same text inside an object would not survive.
+    """
+    wrapped = (F.concat(F.lit(a), text, F.lit(b)) for a, b in (("[", "]"), ('{"m":', "}")))
+    array, member = (F.try_parse_json(t) for t in wrapped)
+    return array.isNotNull() & member.isNotNull()
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -40,7 +47,7 @@ def decode_messages(df: DataFrame, kind: str) -> DataFrame:
     parsed = df.select("*", F.try_parse_json("value").alias("_v"))
     v = F.col("_v")
     is_object = F.coalesce(
-        F.col("value").rlike(_OBJECT_TEXT) & F.schema_of_variant(v).startswith("OBJECT"),
+        _is_one_value(F.col("value")) & F.schema_of_variant(v).startswith("OBJECT"),
         F.lit(False),
     )
     strings_ok = None

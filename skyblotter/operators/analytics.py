@@ -68,7 +68,7 @@ def condition_outcome_rates(with_weather: DataFrame) -> DataFrame:
 def site_weather(weather: DataFrame, stations: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """Weather rows of the stations named exactly ``site``; a code listed twice still
     selects each weather row once (semi-join)."""
-    codes = F.broadcast(stations.where(F.col("name") == site).select(F.col("code").alias("_code")))
+    codes = stations.where(F.col("name") == site).select(F.col("code").alias("_code"))
     return weather.join(codes, F.col("station") == F.col("_code"), "left_semi")
 
 

@@ -1,8 +1,7 @@
 """Attach the site's weather station and the day's weather to cleaned incidents.
 
-Both dimensions are small and bounded (a station list; one row per station and day),
-so they are broadcast after a size check and the incident side is never shuffled for
-either join. Beyond the bound the planner falls back to shuffle joins.
+Spark chooses how to join: it ships a dimension to all executors where its size allows, and
+shuffles otherwise, splitting skewed partitions.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from skyblotter.functions.indicators import condition_indicators
 from skyblotter.schemas import CARRIED_INCIDENT_FIELDS, FLAGS
-from skyblotter.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 DATE_PARTS = ("years", "months", "days")
 
@@ -23,8 +21,7 @@ def date_parts(df: DataFrame, date_col: str = "new_happeddate") -> DataFrame:
     )
 
 
-def join_stations(cleaned: DataFrame, stations: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_stations(cleaned: DataFrame, stations: DataFrame) -> DataFrame:
     """Pair each incident with every stations row whose name equals its cityname exactly.
 
     A name listed n times yields n rows; incidents whose site has no station drop.
@@ -32,10 +29,7 @@ def join_stations(cleaned: DataFrame, stations: DataFrame,
     optimizer turns the key comparison into a filter on the station side, so the join is
     planned as a broadcast of that site's few station rows.
     """
-    st = bounded_broadcast(
-        stations.select(F.col("name").alias("_site"), F.col("code").alias("station_code")),
-        max_broadcast_rows,
-    )
+    st = stations.select(F.col("name").alias("_site"), F.col("code").alias("station_code"))
     joined = date_parts(cleaned).join(st, F.col("cityname") == F.col("_site"), "inner")
     return joined.select(*DATE_PARTS, *CARRIED_INCIDENT_FIELDS, "station_code")
 
@@ -54,19 +48,17 @@ def daily_weather(weather: DataFrame) -> DataFrame:
     )
 
 
-def join_daily_weather(with_station: DataFrame, weather: DataFrame, stations: DataFrame = None,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_daily_weather(with_station: DataFrame, weather: DataFrame, stations: DataFrame = None) -> DataFrame:
     """Inner join on year, month, day and station; then add the 0/1 condition indicators.
 
     Rows with NULL date parts or no weather row drop. A station-day present k times
     yields k rows. When ``stations`` is given, the weather is first narrowed to the
-    codes listed there, which keeps the broadcast side to the stations in use.
+    codes listed there, which keeps that side to the stations in use.
     """
     w = daily_weather(weather)
     if stations is not None:
-        codes = F.broadcast(stations.select(F.col("code").alias("_code")))
+        codes = stations.select(F.col("code").alias("_code"))
         w = w.join(codes, F.col("_station") == F.col("_code"), "left_semi")
-    w = bounded_broadcast(w, max_broadcast_rows)
     cond = (
         (F.col("years") == F.col("_wy")) & (F.col("months") == F.col("_wm"))
         & (F.col("days") == F.col("_wd")) & (F.col("station_code") == F.col("_station"))
@@ -75,9 +67,6 @@ def join_daily_weather(with_station: DataFrame, weather: DataFrame, stations: Da
     return condition_indicators(joined)
 
 
-def incidents_with_weather(cleaned: DataFrame, stations: DataFrame, weather: DataFrame,
-                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def incidents_with_weather(cleaned: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """Cleaned incidents with their station and that day's weather (35 columns)."""
-    return join_daily_weather(
-        join_stations(cleaned, stations, max_broadcast_rows), weather, stations, max_broadcast_rows
-    )
+    return join_daily_weather(join_stations(cleaned, stations), weather, stations)

@@ -5,19 +5,18 @@ report is current for a date from its own seq until the next valid report for th
 An incident takes the report current at its arrival (largest earlier seq for its date),
 so later reports never change an earlier outcome.
 
-The as-of assignment is a join on ``event_date`` with a seq range condition. The
-report side (one row per date and version) is broadcast after a size check, so the
-incident side is never shuffled by date and a hot date cannot pile up in one task.
+Incidents and reports of a date are put in order within short stretches of ``seq``, so a date
+that most messages name is spread over many tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyblotter.functions.messages import INCIDENT, WEATHER, decode_messages
+from skyblotter.operators.ordered import BUCKET_WIDTH, last_before
 from skyblotter.operators.summary import condition_totals
 from skyblotter.functions.dates import day_key
 from skyblotter.schemas import FLAGS
-from skyblotter.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 VERSION_COLUMNS = ("event_date", "seq", *FLAGS, "clear")
 INTAKE_COLUMNS = ("seq", "kind", "arrival_ts", "value", "valid", "reason", "event_date", *FLAGS, "clear")
@@ -48,12 +47,11 @@ def latest_weather(versions: DataFrame) -> DataFrame:
 
 def version_ranges(versions: DataFrame) -> DataFrame:
     """Each version with ``next_seq``, the seq of the next valid report for its date."""
-    w = Window.partitionBy("event_date").orderBy("seq")
-    return versions.withColumn("next_seq", F.lead("seq").over(w))
+    backwards = versions.withColumn("_order", -F.col("seq"))
+    return last_before(backwards, ["event_date"], "_order", "seq").withColumnRenamed("before", "next_seq").drop("_order")
 
 
-def assign_weather(incidents: DataFrame, versions: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def assign_weather(incidents: DataFrame, versions: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Give every incident message a status and the weather current at its arrival.
 
     ``incidents`` are intake rows of kind incident; ``versions`` the weather versions
@@ -61,25 +59,21 @@ def assign_weather(incidents: DataFrame, versions: DataFrame,
     arrival_ts, status ('counted', 'no_weather', 'rejected'), event_date, weather_seq and
     the six flags and clear of that report.
     """
-    ranges = version_ranges(versions).select(
-        F.col("event_date").alias("_vdate"), F.col("seq").alias("weather_seq"), "next_seq",
-        *[F.col(c).alias(f"_w_{c}") for c in (*FLAGS, "clear")],
-    )
-    ranges = bounded_broadcast(ranges, max_broadcast_rows)
-    cond = (
-        (F.col("event_date") == F.col("_vdate"))
-        & (F.col("weather_seq") < F.col("seq"))
-        & (F.col("next_seq").isNull() | (F.col("seq") < F.col("next_seq")))
-    )
-    j = incidents.select("seq", "arrival_ts", "valid", "event_date").join(ranges, cond, "left")
+    report = F.struct("seq", *FLAGS, "clear").alias("report")
+    messages = incidents.select("seq", "arrival_ts", "valid", "event_date")
+    rejected = messages.where(~F.col("valid"))
+    reports = versions.select("seq", "event_date", report)
+    both = messages.where("valid").unionByName(reports, allowMissingColumns=True)
+    accepted = last_before(both, ["event_date"], "seq", "report", bucket_width).where(F.col("report").isNull())
+    rows = accepted.drop("report").unionByName(rejected.withColumn("before", F.lit(None).cast(accepted.schema["before"].dataType)))
     status = (
         F.when(~F.col("valid"), F.lit("rejected"))
-        .when(F.col("weather_seq").isNotNull(), F.lit("counted"))
+        .when(F.col("before").isNotNull(), F.lit("counted"))
         .otherwise(F.lit("no_weather"))
     )
-    return j.select(
-        "seq", "arrival_ts", status.alias("status"), "event_date", "weather_seq",
-        *[F.col(f"_w_{c}").alias(c) for c in (*FLAGS, "clear")],
+    return rows.select(
+        "seq", "arrival_ts", status.alias("status"), "event_date", F.col("before.seq").alias("weather_seq"),
+        *[F.col(f"before.{c}").alias(c) for c in (*FLAGS, "clear")],
     )
 
 
@@ -148,87 +142,11 @@ def day_key_collisions(latest: DataFrame) -> DataFrame:
 
 
 def possible_resends(messages: DataFrame, within_seconds: int = 600) -> DataFrame:
-    """Messages repeating a byte-identical earlier payload that arrived shortly before.
-
-    Rows are grouped by payload and by arrival bucket of ``within_seconds``; each row is
-    also offered to the next bucket as a candidate. The nearest earlier candidate in the
-    group is the largest earlier seq, and the group holds only one payload's messages of
-    two buckets, so even a very popular payload is split by time across tasks.
-    """
-    m = messages.where(F.col("value").isNotNull()).select(
-        "seq", "value", "arrival_ts",
-        F.floor(F.unix_micros("arrival_ts") / F.lit(within_seconds * 1_000_000)).alias("_b"),
-    )
-    probes = m.select("seq", "value", "arrival_ts", "_b", F.lit(True).alias("_probe"))
-    carried = m.select("seq", "value", "arrival_ts", (F.col("_b") + 1).alias("_b"), F.lit(False).alias("_probe"))
-    both = probes.unionByName(carried)
-    w = Window.partitionBy("value", "_b").orderBy("seq", "_probe").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max(F.struct(F.col("seq"), F.col("arrival_ts"))).over(w)
-    staged = both.withColumn("_prior", prior).where(F.col("_probe"))
-    ok = (
-        F.col("_prior").isNotNull()
-        & (F.col("_prior.seq") < F.col("seq"))
-        & (F.col("_prior.arrival_ts") >= F.col("arrival_ts") - F.expr(f"INTERVAL {within_seconds} SECONDS"))
-    )
-    return staged.where(ok).select("seq", F.col("_prior.seq").alias("prior_seq"))
-
-
-
-def race_outcomes(crime: DataFrame, weather: DataFrame, interval_seconds: int = 2,
-                  printed_per_batch: int = 11) -> DataFrame:
-    """Outcomes as two independent consumers sharing a key-value weather store produce them.
-
-    Each consumer cuts its topic into ``interval_seconds`` batches by arrival time and, as
-    its only action prints a sample, handles just the first ``printed_per_batch`` messages
-    of a batch. Weather is stored under the unpadded day key of the strings as sent (so
-    different dates can collide) and an incident reads the key built the same way from
-    its own strings, seeing only reports stored by weather batches that finished before its
-    own batch. Messages that do not decode fail; dates are not validated.
-
-    Status per incident message: 'counted', 'no_weather', 'unprocessed' (beyond the
-    printed sample) or 'failed' (undecodable). ``month_key`` is the counter row it adds to.
-    """
-    schema = "year string, month string, day string, " + ", ".join(f"{f} boolean" for f in FLAGS)
-    width = interval_seconds * 1_000_000
-
-    def staged(df):
-        parsed = F.from_json(F.col("value"), schema)
-        s = df.select("seq", "arrival_ts", "value", parsed.alias("m"))
-        ok = F.col("m").isNotNull() & F.col("value").rlike(r"^\s*\{[\s\S]*\}\s*$")
-        s = s.select("seq", "arrival_ts", ok.alias("ok"), "m",
-                     F.floor(F.unix_micros("arrival_ts") / F.lit(width)).alias("batch"))
-        rank = F.row_number().over(Window.partitionBy("batch").orderBy("seq"))
-        return s.withColumn("rank_in_batch", rank).withColumn(
-            "row_key", F.concat(F.col("m.year"), F.col("m.month"), F.col("m.day"))
-        )
-
-    w = staged(weather).where(F.col("ok") & (F.col("rank_in_batch") <= printed_per_batch))
-    stored = w.select(
-        F.col("row_key").alias("_key"), F.col("seq").alias("weather_seq"),
-        (F.col("batch") + 1).alias("_from"),
-        *[F.coalesce(F.col(f"m.{f}"), F.lit(False)).alias(f) for f in FLAGS],
-    )
-    ranges = stored.withColumn(
-        "_to", F.lead("_from").over(Window.partitionBy("_key").orderBy("_from", "weather_seq"))
-    )
-    ranges = bounded_broadcast(ranges)
-    c = staged(crime)
-    cond = (
-        (F.col("row_key") == F.col("_key")) & (F.col("batch") >= F.col("_from"))
-        & (F.col("_to").isNull() | (F.col("batch") < F.col("_to")))
-    )
-    j = c.join(ranges, cond, "left")
-    status = (
-        F.when(F.col("rank_in_batch") > printed_per_batch, "unprocessed")
-        .when(~F.col("ok"), "failed")
-        .when(F.col("weather_seq").isNotNull(), "counted")
-        .otherwise("no_weather")
-    )
-    return j.select(
-        "seq", status.alias("status"), "row_key",
-        F.when(status == "counted", F.concat(F.col("m.year"), F.col("m.month"))).alias("month_key"),
-        F.when(status == "counted", F.col("weather_seq")).alias("weather_seq"),
-    )
+    """Messages repeating a byte-identical earlier payload that arrived shortly before."""
+    sent = messages.where(F.col("value").isNotNull()).select(
+        "seq", "value", "arrival_ts", F.struct("seq", "arrival_ts").alias("sent"))
+    recent = F.col("before.arrival_ts") >= F.col("arrival_ts") - F.expr(f"INTERVAL {within_seconds} SECONDS")
+    return last_before(sent, ["value"], "seq", "sent").where(recent).select("seq", F.col("before.seq").alias("prior_seq"))
 
 
 def unmatched_incidents(outcomes: DataFrame) -> DataFrame:

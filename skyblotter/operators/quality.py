@@ -13,7 +13,6 @@ from skyblotter.functions.dates import date_from_parts, parse_export_date
 from skyblotter.operators.analytics import site_weather
 from skyblotter.operators.ingest import filter_required
 from skyblotter.schemas import DEFAULT_SITE, FLAGS, RAW_INCIDENT_FIELDS, SMALLINT_FIELDS
-from skyblotter.session import bounded_broadcast
 
 
 def station_name_conflicts(stations: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def incident_reach(raw: DataFrame, stations: DataFrame, weather: DataFrame, site
     """Each raw line with the first reason it never reaches the weather-joined stage.
 
     ``reason`` is NULL for lines that produce at least one weather-joined row. Station
-    and weather lookups go through small, size-checked broadcast tables keyed by date.
+    and weather lookups go through small tables keyed by date.
     """
     site_codes = stations.where(F.col("name") == site).select("code")
     has_station = site_codes.limit(1).count() > 0
@@ -133,7 +132,7 @@ def incident_reach(raw: DataFrame, stations: DataFrame, weather: DataFrame, site
     )
     d = parse_export_date(F.col("happeddate"))
     staged = raw.withColumn("_date", d)
-    joined = staged.join(bounded_broadcast(days), F.col("_date") == F.col("_d"), "left")
+    joined = staged.join(days, F.col("_date") == F.col("_d"), "left")
     reason = (
         F.when(F.col("happeddate").isNull() | F.col("unuse").isNull(), "short_line")
         .when(F.col("_date").isNull(), "bad_date")
@@ -157,7 +156,7 @@ def multiplied_incidents(cleaned: DataFrame, stations: DataFrame, weather: DataF
         "station",
         date_from_parts(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int")).alias("_d"),
     )
-    per_code_day = w.join(F.broadcast(per_code), F.col("station") == F.col("_code")).groupBy(
+    per_code_day = w.join(per_code, F.col("station") == F.col("_code")).groupBy(
         "_d", "_code", "_station_copies"
     ).agg(F.count(F.lit(1)).alias("_wrows"))
     per_day = per_code_day.groupBy("_d").agg(
@@ -165,7 +164,7 @@ def multiplied_incidents(cleaned: DataFrame, stations: DataFrame, weather: DataF
         F.sum(F.col("_wrows") * F.col("_station_copies")).cast("long").alias("output_rows"),
     )
     d = F.try_to_date(F.col("new_happeddate"), "yyyy-MM-dd")
-    j = cleaned.withColumn("_date", d).join(bounded_broadcast(per_day), F.col("_date") == F.col("_d"))
+    j = cleaned.withColumn("_date", d).join(per_day, F.col("_date") == F.col("_d"))
     return j.where(F.col("output_rows") >= 2).select(
         "id", "casenumber", "new_happeddate",
         F.lit(station_rows).cast("long").alias("station_rows"),

@@ -85,4 +85,4 @@ def rebuild(raw: DataFrame, stations: DataFrame, weather: DataFrame, tables: Bat
     with_station = write_with_station(cleaned, stations, tables)
     with_weather = write_with_weather(with_station, weather, stations, tables)
     monthly = write_monthly(with_weather, tables)
-    return publish_monthly(to_serving_rows(monthly), tables.serving)
+    return publish_monthly(to_serving_rows(monthly), tables.serving, replace_all=True)

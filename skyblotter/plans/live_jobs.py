@@ -5,10 +5,14 @@ first job to run processes both topics to the end (an ``availableNow`` trigger)
 others resume from the same checkpoint, finding nothing new, and read its tables.
 """
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyblotter.functions.messages import INCIDENT
+from skyblotter.functions.messages import INCIDENT, decode_messages
 from skyblotter.functions.shares import condition_shares as shares_of
 from skyblotter.functions.shares import format_share_report
 from skyblotter.operators import live as L
@@ -16,11 +20,11 @@ from skyblotter.operators.summary import merge_counters, monthly_condition_count
 from skyblotter.plans.batch import to_serving_rows
 from skyblotter.plans.inputs import Inputs
 from skyblotter.plans.jobs import weather_joined
-from skyblotter.schemas import COUNTERS, FLAGS
+from skyblotter.schemas import COUNTERS, FLAGS, MONTHLY_SCHEMA
 from skyblotter.session import job_root
 from skyblotter.sources import cells as C
-from skyblotter.sources.serving import publish_monthly, read_serving
-from skyblotter.sources.tables import overwrite_table, read_table
+from skyblotter.sources.serving import publish_monthly
+from skyblotter.sources.tables import overwrite_table
 from skyblotter.streaming.live import LiveLayer
 
 
@@ -102,9 +106,7 @@ def export_weather_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_report_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted incident messages per band of reporting delay."""
-    i = Inputs(spark, source_dir)
-    intake = L.decode_topics(i.crime_topic(), i.weather_topic().limit(0))
-    return L.lag_bands(intake.where(F.col("kind") == INCIDENT))
+    return L.lag_bands(decode_messages(Inputs(spark, source_dir).crime_topic(), INCIDENT))
 
 
 def possible_resends(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,7 +117,20 @@ def possible_resends(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- serving: batch plus live -------------------------------------------------------------
 
 def _batch_monthly(spark, source_dir):
-    return monthly_condition_counts(weather_joined(spark, source_dir))
+    """Stored monthly counts of the batch layer, counted again only after an input file changed."""
+    inputs = Inputs(spark, source_dir)
+    files = [t.select("_metadata.file_path", "_metadata.file_modification_time").distinct()
+             for t in (inputs.crime_raw(), inputs.stations(), inputs.weather_summary())]
+    state = reduce(DataFrame.union, files).agg(F.count("*"), F.sum(F.hash("*"))).first()
+    path = f"{job_root(spark, 'monthly_counts', source_dir)}/{state[0]}_{state[1]}"
+    schema = StructType([f for f in MONTHLY_SCHEMA if f.name in COUNTERS] + [f for f in MONTHLY_SCHEMA if f.name not in COUNTERS])
+    try:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        counts = monthly_condition_counts(weather_joined(spark, source_dir))
+        counts.write.mode("overwrite").partitionBy("years", "months").parquet(path)
+        stored = spark.read.schema(schema).parquet(path)
+    return stored.select(*MONTHLY_SCHEMA.fieldNames())
 
 
 def merged_monthly_counters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,7 +165,7 @@ def compact_live_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
     layer = live_layer(spark, source_dir)
     through = layer.last_batch()
     path = f"{layer.tables.compacted}/through_batch={through}"
-    base = merge_counters(_batch_monthly(spark, source_dir), layer.counters())
+    base = merge_counters(_batch_monthly(spark, source_dir), layer.counters(through_batch=through))
     out = base.select("years", "months", F.lit(through).cast("long").alias("through_batch"), *COUNTERS)
     return overwrite_table(out, path, "parquet")
 
@@ -179,9 +194,6 @@ def republish_year(spark: SparkSession, source_dir: str, year: int = 2020) -> Da
     )
 
 
-__all__ = ["read_serving", "read_table"]
-
-
 def form_post_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date check and double-submission flag for every form post."""
     from skyblotter.operators.forms import validate_posts
@@ -195,7 +207,7 @@ def submit_weather_forms(spark: SparkSession, source_dir: str) -> DataFrame:
     from skyblotter.sources.topics import publish_messages
 
     root = job_root(spark, "submit_weather_forms", source_dir)
-    return publish_messages(weather_messages(Inputs(spark, source_dir).form_posts()), f"{root}/weather_topic")
+    return publish_messages(weather_messages(Inputs(spark, source_dir).form_posts()), f"{root}/weather_topic", "forms")
 
 
 def submit_crime_forms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,10 +216,4 @@ def submit_crime_forms(spark: SparkSession, source_dir: str) -> DataFrame:
     from skyblotter.sources.topics import publish_messages
 
     root = job_root(spark, "submit_crime_forms", source_dir)
-    return publish_messages(incident_messages(Inputs(spark, source_dir).form_posts()), f"{root}/crime_topic")
-
-
-def reference_race_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Outcomes of the two racing consumers of the original design, for comparison."""
-    i = Inputs(spark, source_dir)
-    return L.race_outcomes(i.crime_topic(), i.weather_topic())
+    return publish_messages(incident_messages(Inputs(spark, source_dir).form_posts()), f"{root}/crime_topic", "forms")

@@ -56,7 +56,7 @@ WEATHER_SCHEMA = T.StructType(
 # A message topic as the stream source delivers it.
 TOPIC_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
-    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("arrival_ts", T.TimestampNTZType()),  # as stored, in no time zone
     T.StructField("msg_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
     T.StructField("msg_key", T.StringType()),

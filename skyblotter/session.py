@@ -1,14 +1,10 @@
-"""Session-level helpers: where jobs keep their tables, and size-checked broadcasts."""
+"""Session-level helpers: where jobs keep their tables and cut lineage."""
 
 import hashlib
 import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is shipped to every executor instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -43,14 +39,3 @@ def job_root(spark: SparkSession, job: str, source: str) -> str:
     """
     token = hashlib.sha1(f"{source}|{spark.sparkContext.applicationId}".encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/skyblotter/{job}/{token}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check is a bounded count (it stops reading after ``max_rows + 1`` rows). Beyond
-    the bound the DataFrame is returned unhinted and the planner falls back to a
-    shuffle join, with adaptive execution splitting skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -12,23 +12,24 @@ from pyspark.sql import functions as F
 from skyblotter.schemas import TOPIC_SCHEMA
 
 
-def publish_messages(messages: DataFrame, folder: str, id_col: str = "post_id") -> DataFrame:
-    """Append-free publish of (``id_col``, value) rows as an unkeyed message folder.
+def publish_messages(messages: DataFrame, folder: str, publish_id: str, id_col: str = "post_id") -> DataFrame:
+    """Add (``id_col``, value) rows to a message folder, unkeyed.
 
-    The folder is rewritten as a whole, so publishing the same posts again does not
-    duplicate messages. Returns the published rows read back from the folder.
+    Each ``publish_id`` has a part of the folder of its own: publishing again under the same
+    one replaces its messages, and those of others stay. Returns the published rows read back.
     """
     out = messages.select(
         F.col(id_col).alias("post_id"),
         F.col(id_col).cast("long").alias("seq"),
-        F.current_timestamp().alias("arrival_ts"),
+        F.current_timestamp().cast("timestamp_ntz").alias("arrival_ts"),
         F.lit(0).alias("msg_partition"),
         F.col(id_col).cast("long").alias("msg_offset"),
         F.lit(None).cast("string").alias("msg_key"),
         "value",
     )
-    out.write.mode("overwrite").parquet(folder)
-    stored = messages.sparkSession.read.parquet(folder)
+    own = f"{folder}/publish_id={publish_id}"
+    out.write.mode("overwrite").parquet(own)
+    stored = messages.sparkSession.read.parquet(own)
     return stored.select("post_id", "value")
 
 

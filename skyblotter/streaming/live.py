@@ -10,6 +10,7 @@ runs in ``foreachBatch`` and writes, under one root folder next to its checkpoin
 ``latest/batch_id=N``      latest weather per date after the batch (a compact snapshot)
 ``outcomes/batch_id=N``    one status per incident message
 ``deltas/batch_id=N``      monthly counter increments of the batch
+``done/batch_id=N``        written last: the batch is complete
 
 Every output of batch N is written by overwriting its own folder, so a batch replayed
 after a failure or restart rewrites the same files and nothing is counted twice. Batch
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from skyblotter.functions.messages import INCIDENT, WEATHER
 from skyblotter.operators.live import (
-    INTAKE_COLUMNS, VERSION_COLUMNS, assign_weather, decode_topics, latest_weather, live_counters,
+    VERSION_COLUMNS, assign_weather, decode_topics, latest_weather, live_counters,
     weather_versions,
 )
 from skyblotter.schemas import COUNTERS, FLAGS, MONTHLY_SCHEMA, TOPIC_SCHEMA
@@ -37,13 +38,13 @@ VERSION_SCHEMA = T.StructType(
 )
 INTAKE_SCHEMA = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("kind", T.StringType()),
-     T.StructField("arrival_ts", T.TimestampType()), T.StructField("value", T.StringType()),
+     T.StructField("arrival_ts", T.TimestampNTZType()), T.StructField("value", T.StringType()),
      T.StructField("valid", _BOOL), T.StructField("reason", T.StringType()),
      T.StructField("event_date", T.DateType())]
     + [T.StructField(f, _BOOL) for f in FLAGS] + [T.StructField("clear", _BOOL)]
 )
 OUTCOME_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
+    [T.StructField("seq", T.LongType()), T.StructField("arrival_ts", T.TimestampNTZType()),
      T.StructField("status", T.StringType()), T.StructField("event_date", T.DateType()),
      T.StructField("weather_seq", T.LongType())]
     + [T.StructField(f, _BOOL) for f in FLAGS] + [T.StructField("clear", _BOOL)]
@@ -67,7 +68,7 @@ class LiveTables:
 
     def __getattr__(self, name):
         if name in ("checkpoint", "intake", "quarantine", "versions", "latest", "outcomes", "deltas",
-                    "compacted"):
+                    "compacted", "done"):
             return f"{self.root}/{name}"
         raise AttributeError(name)
 
@@ -118,6 +119,7 @@ class LiveLayer:
         self._write(assign_weather(incidents, visible), t.outcomes, batch_id)
         outcomes = self._read(t.outcomes, OUTCOME_SCHEMA, batch_id)
         self._write(live_counters(outcomes), t.deltas, batch_id)
+        self._write(self.spark.range(1), t.done, batch_id)
 
     # -- running -----------------------------------------------------------------------
     def start(self, crime_path: str, weather_path: str, available_now: bool = True,
@@ -156,7 +158,8 @@ class LiveLayer:
 
     def last_batch(self) -> int:
         """Largest completed batch id (-1 when nothing was processed)."""
-        row = self._all(self.tables.latest, VERSION_SCHEMA).agg(F.max("batch_id")).first()
+        done = T.StructType([T.StructField("id", T.LongType())])
+        row = self._all(self.tables.done, done).agg(F.max("batch_id")).first()
         return -1 if row[0] is None else int(row[0])
 
     def latest(self) -> DataFrame:
@@ -166,10 +169,8 @@ class LiveLayer:
             return self.spark.createDataFrame([], VERSION_SCHEMA)
         return self._read(self.tables.latest, VERSION_SCHEMA, n).select(*VERSION_COLUMNS)
 
-    def counters(self, after_batch: int = -1) -> DataFrame:
-        """Live monthly counters summed over batches after ``after_batch``."""
-        d = self.deltas().where(F.col("batch_id") > after_batch)
+    def counters(self, after_batch: int = -1, through_batch: int = None) -> DataFrame:
+        """Live monthly counters summed over complete batches after one and through another."""
+        through = self.last_batch() if through_batch is None else through_batch
+        d = self.deltas().where((F.col("batch_id") > after_batch) & (F.col("batch_id") <= through))
         return d.groupBy("years", "months").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTERS])
-
-
-__all__ = ["LiveLayer", "LiveTables", "INTAKE_COLUMNS"]

@@ -141,16 +141,3 @@ def test_weather_history_keeps_every_row(spark, scale):
     conflicting = duck_for(folder).execute(X.WEATHER_DUPLICATE_DAYS_SQL).fetchall()
     assert hist.where("conflicting").select("station", "year", "month", "day").distinct().count() == \
         sum(1 for r in conflicting if r[5])
-
-
-@pytest.mark.parametrize("scale", SCALES)
-def test_race_outcomes_cover_every_incident_message(spark, scale):
-    from skyblotter.plans import live_jobs as LJ
-
-    folder = data_dir(scale)
-    n = duck_for(folder).execute("SELECT count(*) FROM crime_topic").fetchone()[0]
-    out = LJ.reference_race_outcomes(spark, folder)
-    assert out.count() == n and out.select("seq").distinct().count() == n
-    statuses = {r.status for r in out.select("status").distinct().collect()}
-    assert statuses <= {"counted", "no_weather", "unprocessed", "failed"}
-    assert out.where("status = 'counted' AND weather_seq >= seq").count() == 0

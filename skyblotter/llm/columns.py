@@ -16,10 +16,12 @@ BATCH_ROWS = 1000
 def id_and_text(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, for functions that get them in Arrow batches.
 
+    Rows without ``doc_id`` are left out, since results are found by it.
+
     Sets the session's batch size to ``BATCH_ROWS``, so that batches of long texts fit in a worker.
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
-    return docs.select("doc_id", "text")
+    return docs.where("doc_id is not null").select("doc_id", "text")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

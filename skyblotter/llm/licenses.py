@@ -77,10 +77,10 @@ def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, statemen
 
     Returns ``doc_id`` and ``n_words`` with ``label``, ``phrase`` (whether it is one),
     ``start`` (number of the word where the template would start, from 0) and ``share``
-    (of the template's distinct words that the block has). A document without a match gives
+    (of the template's distinct words that the block has). Matches of rows with one ``doc_id`` add up. A document without a match gives
     one row with nulls there. Templates are written in a-z and 0-9; a phrase uses a word once.
     """
-    words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
+    words = docs.where("doc_id is not null").select("doc_id", plain_words(F.col("text")).alias("words"))
     index = _prefixes(words, phrases | statements, set(phrases), containment)
     templates = docs.sparkSession.createDataFrame(index, TEMPLATE)
     reach = max((len(row[2]) for row in index), default=0) + ROOM

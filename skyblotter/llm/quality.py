@@ -19,7 +19,10 @@ WINDOW = 8
 SAMPLE_ROWS = 512
 SAMPLE_CHARS = 20_000
 
-TEXT = F.coalesce(F.col("text"), F.lit(""))
+
+def given_text() -> Column:
+    """The text, with null as an empty one."""
+    return F.coalesce(F.col("text"), F.lit(""))
 
 
 def word_chars(text: Column) -> Column:
@@ -100,34 +103,34 @@ def rule_order(docs: DataFrame) -> list[str]:
     base = min(rejected(F.size("words") < 0)[1] for _ in range(2))
     gain = {}
     for name, rule in RULES.items():
-        share, seconds = rejected(rule(TEXT, F.col("words")))
+        share, seconds = rejected(rule(given_text(), F.col("words")))
         gain[name] = share / max(seconds - base, 1e-3)
     return sorted(RULES, key=gain.get, reverse=True)
 
 
 def passes_rules(order: list[str]) -> Column:
     """Whether a row with ``text`` and its ``words`` passes all rules, tried in this order."""
-    steps = [(RULES[name](TEXT, F.col("words")), F.lit(False)) for name in order]
+    steps = [(RULES[name](given_text(), F.col("words")), F.lit(False)) for name in order]
     return reduce(lambda case, step: case.when(*step), steps[1:], F.when(*steps[0])).otherwise(True)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``kept`` for every document. A null text has no words and is rejected."""
     order = rule_order(docs)
-    words = docs.select("doc_id", "text", spaced_words(TEXT).alias("words"))
+    words = docs.where("doc_id is not null").select("doc_id", "text", spaced_words(given_text()).alias("words"))
     return words.select("doc_id", passes_rules(order).alias("kept"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts that describe each document's text, and the verdict of the quality rules."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id is not null").select("doc_id", "text")
     order = [name for name in rule_order(docs) if name not in ("few words", "repeats itself")]
-    counts = docs.withColumn("words", spaced_words(TEXT)).select(
+    counts = docs.withColumn("words", spaced_words(given_text())).select(
         "doc_id", "text", "words",
         F.size("words").cast("long").alias("n_words"),
-        word_chars(TEXT).alias("word_chars"),
-        symbols(TEXT).alias("n_symbols"),
-        repeated_lines(TEXT).alias("n_dup_lines"),
+        word_chars(given_text()).alias("word_chars"),
+        symbols(given_text()).alias("n_symbols"),
+        repeated_lines(given_text()).alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

@@ -108,7 +108,8 @@ def shared_passages_removed(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         start, hashes = window_hashes(words, window)
         text = np.searchsorted(words.first, start, "right") - 1
         _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        gone = (text[first][place] < text) | np.isin(hashes.view(np.int64), flat(earlier.column("windows"))[0])
+        ids = table.column("doc_id").to_numpy()[text]
+        gone = (ids[first][place] < ids) | np.isin(hashes.view(np.int64), flat(earlier.column("windows"))[0])
         edge = np.zeros(len(words.hashes) + 1, np.int64)
         np.add.at(edge, start[gone], 1)
         np.add.at(edge, start[gone] + window, -1)

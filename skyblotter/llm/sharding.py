@@ -25,7 +25,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     input gives no rows. ``shards`` times the corpus's bytes must stay below 2**63.
     """
     text = F.coalesce("text", F.lit(""))
-    sized = docs.select(
+    sized = docs.where("doc_id is not null").select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),

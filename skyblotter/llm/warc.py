@@ -58,7 +58,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE) -> DataFrame
     task attempts have names of their own and are not in that list.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    sized = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    sized = pages.where("page_id is not null").select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     shared = (
         sized.where(F.octet_length("payload") >= MIN_SHARED_BYTES).groupBy("digest")
         .agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # A word of a-z needs no normalizing and no splitting, which take most of the time.
+        self.letters = Tokenizer(self.tokenizer.model)
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.clear()
 
     def clear(self) -> None:
@@ -40,13 +45,18 @@ class WordEncoder:
         self.ids = np.empty(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded: list[list[int]] = []
-        for i in range(0, len(words), 4096):
-            encoded += [e.ids for e in self.tokenizer.encode_batch_fast(words[i : i + 4096], add_special_tokens=False)]
+        encoded: list[list[int]] = [[]] * len(words)
+        simple = np.fromiter((w.isascii() and w.isalpha() for w in words), bool, len(words))
+        for tokenizer, rows in ((self.letters, np.flatnonzero(simple)), (self.tokenizer, np.flatnonzero(~simple))):
+            for at in range(0, len(rows), 4096):
+                part = rows[at : at + 4096].tolist()
+                given = [words[i].lower() if self.lowers and tokenizer is self.letters else words[i] for i in part]
+                for i, e in zip(part, tokenizer.encode_batch_fast(given, add_special_tokens=False)):
+                    encoded[i] = e.ids
         self.known.update(zip(hashes.tolist(), range(len(self.known), len(self.known) + len(words))))
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, sizes.sum())])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids start in it."""

@@ -27,6 +27,7 @@ LENGTH = 512
 SHARD = 16_384
 KEY = 20240601
 ROUNDS = 6
+CODEC = "zstd"  # ids are compressed on their way to the files
 PLACE = "doc_id long, piece int, length int, slot long, shard long, path string"
 
 
@@ -62,45 +63,41 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
     Every document ends with ``end_id``; a null or empty text consists of it alone. A
     document's last sequence is filled up with ``end_id``. Ids are little-endian 16-bit
     numbers. Returns ``doc_id``, ``piece``, ``length`` (without filling), ``slot``, ``shard`` and
-    ``path``. ``docs`` is read twice and must come in the same partitions and order each time,
-    as a table does; otherwise the job fails.
+    ``path``.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number = TaskContext.get().partitionId(), 0
         for batch in text_slices(batches):
-            _, first = word_encoder(tokenizer).encode(batch.column("text"))
-            total += int((np.diff(first) // length + 1).sum())
-        yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "n": total}])
+            ids, first = word_encoder(tokenizer).encode(batch.column("text"))
+            pieces = np.diff(first) // length + 1
+            packed = [pa.compress(ids[a:b].astype("<u2"), CODEC, asbytes=True) for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(pieces), part), pa.int32()), pa.array(number + np.cumsum(pieces) - pieces, pa.int64()),
+                batch.column("doc_id"), pa.array(pieces, pa.int32()), pa.array(np.diff(first), pa.int64()), pa.array(packed, pa.binary()),
+            ], names=["part", "number", "doc_id", "pieces", "tokens", "ids"])
+            number += int(pieces.sum())
 
-    docs = id_and_text(docs)
-    counts = {r["part"]: r["n"] for r in docs.mapInArrow(count, "part long, n long").collect()}  # one row a partition
-    before, total = {}, 0
-    for part in sorted(counts):
-        before[part], total = total, total + counts[part]
+    encoded = checkpointed(id_and_text(docs).mapInArrow(
+        encode, "part int, number long, doc_id long, pieces int, tokens long, ids binary"))
+    before, total = {}, 0  # one number for each partition
+    for row in encoded.groupBy("part").agg(F.sum("pieces").alias("n")).orderBy("part").collect():
+        before[row["part"]], total = total, total + row["n"]
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        number = before[part]
-        for batch in text_slices(batches):
-            ids, first = word_encoder(tokenizer).encode(batch.column("text"))
-            sizes = np.diff(first) + 1
-            pieces = -(-sizes // length)
-            start = np.cumsum(pieces) - pieces
-            rows = np.full((int(pieces.sum()), length), end_id, "<u2")
-            text = np.repeat(np.arange(len(sizes)), np.diff(first))
-            rows.reshape(-1)[np.arange(len(text)) - first[text] + start[text] * length] = ids[: len(text)]
-            doc = np.repeat(np.arange(len(sizes)), pieces)
-            piece = np.arange(len(rows)) - start[doc]
-            slot = shuffled_slots(number + np.arange(len(rows)), total, key)
-            number += len(rows)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()),
-                pa.array(np.minimum(length, sizes[doc] - piece * length), pa.int32()), pa.array(slot), pa.array(slot // shard),
-                pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * length), len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary()),
-            ], names=["doc_id", "piece", "length", "slot", "shard", "ids"])
-        if number != before[part] + counts[part]:
-            raise ValueError("The documents changed between two reads; write them to a table first")
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                ids = np.full(row["pieces"] * length, end_id, "<u2")
+                ids[: row["tokens"]] = np.frombuffer(pa.decompress(row["ids"], 2 * row["tokens"], CODEC), "<u2")
+                slots = shuffled_slots(before[row["part"]] + row["number"] + np.arange(row["pieces"]), total, key)
+                for piece, slot in enumerate(slots.tolist()):
+                    own = ids[piece * length : (piece + 1) * length]
+                    size = min(length, row["tokens"] + 1 - piece * length)
+                    rows.append((row["doc_id"], piece, size, slot, slot // shard, pa.compress(own, CODEC, asbytes=True)))
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                             names=["doc_id", "piece", "length", "slot", "shard", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
@@ -118,14 +115,14 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
                     path = f"{root}/shard-{now:08d}-{TaskContext.get().taskAttemptId()}.bin"
                     out = store.open_output_stream(path)
                 rows = batch.slice(a, b - a)
-                out.write(b"".join(rows.column("ids").to_pylist()))
+                out.write(b"".join(pa.decompress(x, 2 * length, CODEC, asbytes=True) for x in rows.column("ids").to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [*[rows.column(c) for c in ("doc_id", "piece", "length", "slot", "shard")], pa.array([path] * (b - a))],
                     names=["doc_id", "piece", "length", "slot", "shard", "path"])
         if out:
             out.close()
 
-    dealt = docs.mapInArrow(sequences, "doc_id long, piece int, length int, slot long, shard long, ids binary")
+    dealt = encoded.mapInArrow(sequences, "doc_id long, piece int, length int, slot long, shard long, ids binary")
     return checkpointed(dealt.repartition("shard").sortWithinPartitions("shard", "slot").mapInArrow(write, PLACE))
 
 

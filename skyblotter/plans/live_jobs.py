@@ -126,7 +126,10 @@ def _batch_monthly(spark, source_dir):
     schema = StructType([f for f in MONTHLY_SCHEMA if f.name in COUNTERS] + [f for f in MONTHLY_SCHEMA if f.name not in COUNTERS])
     try:
         stored = spark.read.schema(schema).parquet(path)
+        complete = not stored.isEmpty()  # a write that failed leaves an empty folder
     except AnalysisException:
+        complete = False
+    if not complete:
         counts = monthly_condition_counts(weather_joined(spark, source_dir))
         counts.write.mode("overwrite").partitionBy("years", "months").parquet(path)
         stored = spark.read.schema(schema).parquet(path)

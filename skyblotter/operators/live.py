@@ -77,15 +77,25 @@ def assign_weather(incidents: DataFrame, versions: DataFrame, bucket_width: int
     )
 
 
-def live_counters(outcomes: DataFrame) -> DataFrame:
-    """Monthly counters of counted incidents under the flags of their report."""
-    counted = outcomes.where(F.col("status") == "counted").select(
-        F.year("event_date").alias("years"),
-        F.month("event_date").alias("months"),
+def counted_indicators(outcomes: DataFrame) -> DataFrame:
+    """Counted incidents with the 0/1 indicators of their report's conditions."""
+    return outcomes.where(F.col("status") == "counted").select(
+        "event_date", "arrival_ts",
         *[F.when(F.col(f), 1).otherwise(0).alias(f"{f}_delay") for f in FLAGS],
         F.when(F.col("clear"), 1).otherwise(0).alias("clear_delay"),
     )
-    return condition_totals(counted, ["years", "months"])
+
+
+def live_counters(outcomes: DataFrame) -> DataFrame:
+    """Monthly counters of counted incidents under the flags of their report."""
+    months = [F.year("event_date").alias("years"), F.month("event_date").alias("months")]
+    return condition_totals(counted_indicators(outcomes), months)
+
+
+def hourly_counters(outcomes: DataFrame) -> DataFrame:
+    """The same counters per hour of arrival, as stored and in no time zone."""
+    past_hour = "make_dt_interval(0, 0, minute(arrival_ts), extract(SECOND FROM arrival_ts))"
+    return condition_totals(counted_indicators(outcomes), [F.expr(f"arrival_ts - {past_hour}").alias("window_start")])
 
 
 def daily_outcomes(outcomes: DataFrame) -> DataFrame:

@@ -270,3 +270,19 @@ def store_counter_drift(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("b_total_crime").alias("batch_total"),
         (~same).alias("differs"),
     )
+
+
+def station_history_coverage_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each site's incident dates that have a weather row at one of its stations."""
+    inputs = Inputs(spark, source_dir)
+    dates = clean_incident_file(spark, source_dir).where("new_happeddate is not null").select(
+        F.col("cityname").alias("site"), F.col("new_happeddate").cast("date").alias("date")).distinct()
+    weather = inputs.weather_summary().select("station", F.try_to_date(
+        F.format_string("%04d-%02d-%02d", "year", "month", "day"), "yyyy-MM-dd").alias("date"))
+    covered = (
+        inputs.stations().select(F.col("name").alias("site"), F.col("code").alias("station"))
+        .join(weather, "station").select("site", "date").distinct().withColumn("covered", F.lit(1))
+    )
+    counts = dates.join(covered, ["site", "date"], "left").groupBy("site").agg(
+        F.count("*").alias("incident_dates"), F.count("covered").alias("covered_dates"))
+    return counts.withColumn("coverage", F.col("covered_dates") / F.col("incident_dates"))

@@ -73,6 +73,11 @@ def stream_monthly_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     return live_layer(spark, source_dir).counters()
 
 
+def live_window_condition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counted live incidents per hour of arrival, in total and per condition."""
+    return L.hourly_counters(live_layer(spark, source_dir).outcomes())
+
+
 def stream_condition_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Condition shares of the live-only counters."""
     return shares_of(live_layer(spark, source_dir).counters())

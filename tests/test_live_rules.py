@@ -101,3 +101,23 @@ def test_month_lookup_reads_stored_counts(spark):
     again = live_jobs.month_share_lookup(spark, folder, 2019, 7)
     assert again.collect() == first
     assert "crime_raw" not in again._jdf.queryExecution().toString()
+
+
+def test_hours_and_months_count_the_same_incidents(spark):
+    hours, months = (j(spark, data_dir("sf0.001")) for j in (live_jobs.live_window_condition_counts, live_jobs.stream_monthly_counters))
+    assert dict(hours.dtypes)["window_start"] == "timestamp_ntz"
+    assert all(r.window_start.minute == r.window_start.second == r.window_start.microsecond == 0 for r in hours.collect())
+    sums = [df.groupBy().sum(*[c for c in df.columns if c.endswith("_total") or c == "total_crime"]).first() for df in (hours, months)]
+    assert tuple(sums[0]) == tuple(sums[1])
+
+
+def test_coverage_of_incident_dates(spark):
+    from skyblotter.plans import jobs
+    from tests.conftest import duck_for
+
+    folder = data_dir("odd")
+    [row] = jobs.station_history_coverage_by_site(spark, folder).collect()
+    dates = {r[0] for r in jobs.clean_incident_file(spark, folder).select("new_happeddate").distinct().collect() if r[0]}
+    days = duck_for(folder).execute("SELECT DISTINCT year, month, day FROM weather_summary WHERE station IN "
+                                    "(SELECT code FROM stations WHERE name = 'ORD')").fetchall()
+    assert tuple(row)[:3] == ("ORD", len(dates), len(dates & {"%04d-%02d-%02d" % d for d in days}))

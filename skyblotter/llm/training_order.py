@@ -29,6 +29,8 @@ KEY = 20240601
 ROUNDS = 6
 CODEC = "zstd"  # ids are compressed on their way to the files
 PLACE = "doc_id long, piece int, length int, slot long, shard long, path string"
+SLICE = pa.schema([("part", pa.int32()), ("number", pa.int64()), ("pieces", pa.int64()), ("docs", pa.list_(pa.int64())),
+                   ("tokens", pa.list_(pa.int64())), ("ids", pa.binary())])  # the tokens of some documents
 
 
 def shuffled_slots(numbers: np.ndarray, total: int, key: int = KEY) -> np.ndarray:
@@ -70,34 +72,40 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
         part, number = TaskContext.get().partitionId(), 0
         for batch in text_slices(batches):
             ids, first = word_encoder(tokenizer).encode(batch.column("text"))
-            pieces = np.diff(first) // length + 1
-            packed = [pa.compress(ids[a:b].astype("<u2"), CODEC, asbytes=True) for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(pieces), part), pa.int32()), pa.array(number + np.cumsum(pieces) - pieces, pa.int64()),
-                batch.column("doc_id"), pa.array(pieces, pa.int32()), pa.array(np.diff(first), pa.int64()), pa.array(packed, pa.binary()),
-            ], names=["part", "number", "doc_id", "pieces", "tokens", "ids"])
-            number += int(pieces.sum())
+            tokens = np.diff(first)
+            pieces = int((tokens // length + 1).sum())
+            halves = ids.astype("<u2").view(np.uint8).reshape(-1, 2).T  # all low bytes, then all high ones: packs better
+            yield pa.RecordBatch.from_pylist([{
+                "part": part, "number": number, "pieces": pieces, "docs": batch.column("doc_id").to_numpy(), "tokens": tokens,
+                "ids": pa.compress(halves.tobytes(), CODEC, asbytes=True),
+            }], SLICE)
+            number += pieces
 
     encoded = checkpointed(id_and_text(docs).mapInArrow(
-        encode, "part int, number long, doc_id long, pieces int, tokens long, ids binary"))
+        encode, "part int, number long, pieces long, docs array<long>, tokens array<long>, ids binary"))
     before, total = {}, 0  # one number for each partition
     for row in encoded.groupBy("part").agg(F.sum("pieces").alias("n")).orderBy("part").collect():
         before[row["part"]], total = total, total + row["n"]
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                ids = np.full(row["pieces"] * length, end_id, "<u2")
-                ids[: row["tokens"]] = np.frombuffer(pa.decompress(row["ids"], 2 * row["tokens"], CODEC), "<u2")
-                slots = shuffled_slots(before[row["part"]] + row["number"] + np.arange(row["pieces"]), total, key)
-                for piece, slot in enumerate(slots.tolist()):
-                    own = ids[piece * length : (piece + 1) * length]
-                    size = min(length, row["tokens"] + 1 - piece * length)
-                    rows.append((row["doc_id"], piece, size, slot, slot // shard, pa.compress(own, CODEC, asbytes=True)))
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                             names=["doc_id", "piece", "length", "slot", "shard", "ids"])
+            for row in range(batch.num_rows):
+                part, number, n, docs, tokens, packed = (c[row] for c in batch.columns)
+                docs, tokens, n = docs.values.to_numpy(), tokens.values.to_numpy(), n.as_py()
+                halves = np.frombuffer(pa.decompress(packed.as_buffer(), 2 * int(tokens.sum()), CODEC), np.uint8)
+                pieces = tokens // length + 1
+                begin = np.cumsum(pieces) - pieces
+                ids = np.full(n * length, end_id, "<u2")
+                shift = begin * length - (np.cumsum(tokens) - tokens)
+                ids[np.repeat(shift, tokens) + np.arange(tokens.sum())] = halves.reshape(2, -1).T.copy().view("<u2").ravel()
+                piece = np.arange(n) - np.repeat(begin, pieces)
+                slots = shuffled_slots(before[part.as_py()] + number.as_py() + np.arange(n), total, key)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(docs, pieces)), pa.array(piece.astype(np.int32)),
+                    pa.array(np.minimum(length, np.repeat(tokens + 1, pieces) - piece * length).astype(np.int32)),
+                    pa.array(slots), pa.array(slots // shard),
+                    pa.array([pa.compress(own, CODEC, asbytes=True) for own in ids.reshape(n, length)], pa.binary()),
+                ], names=["doc_id", "piece", "length", "slot", "shard", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)

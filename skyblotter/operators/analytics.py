@@ -15,6 +15,7 @@ from skyblotter.functions.dates import date_from_parts
 from skyblotter.functions.indicators import any_flag
 from skyblotter.operators.summary import condition_totals
 from skyblotter.schemas import CONDITIONS, DEFAULT_SITE, FLAGS
+from skyblotter.session import checkpointed
 
 
 def incident_date(df: DataFrame) -> Column:
@@ -115,13 +116,10 @@ def top_blocks_by_condition(with_weather: DataFrame, k: int = 10) -> DataFrame:
     The rank filter lets Spark keep only the top rows per condition inside each task
     before the shuffle, so the ranking step sees at most ``k`` rows per task.
     """
-    pairs = [(c, f"{c}_delay") for c in CONDITIONS]
-    rows = with_weather.where(F.col("block").isNotNull()).select(
-        "block", _stack(pairs, "condition", "flag")
-    )
-    counts = rows.where(F.col("flag") == 1).groupBy("condition", "block").agg(
-        F.count(F.lit(1)).alias("incidents")
+    per_block = with_weather.where(F.col("block").isNotNull()).groupBy("block").agg(
+        *[F.count_if(F.col(f"{c}_delay") == 1).alias(c) for c in CONDITIONS]
     )
+    counts = per_block.select("block", _stack([(c, c) for c in CONDITIONS], "condition", "incidents")).where("incidents > 0")
     w = Window.partitionBy("condition").orderBy(F.col("incidents").desc(), F.col("block").asc())
     ranked = counts.withColumn("block_rank", F.row_number().over(w)).where(F.col("block_rank") <= k)
     return ranked.select("condition", "block_rank", "block", "incidents")
@@ -129,18 +127,22 @@ def top_blocks_by_condition(with_weather: DataFrame, k: int = 10) -> DataFrame:
 
 def month_over_month_change(monthly: DataFrame) -> DataFrame:
     """Each month's total and clear share next to the previous calendar month's."""
+    # Each month appears under its own number and under the next month's, where it is the previous one.
     m = monthly.select(
         "years", "months", "total_crime",
-        (F.col("years") * 12 + F.col("months") - 1).alias("_idx"),
         (F.col("clear_total") / F.col("total_crime") * 100.0).alias("clear_pct"),
+        F.posexplode(F.array(*[F.col("years") * 12 + F.col("months") + k for k in (0, 1)])).alias("_later", "_idx"),
     )
-    prev = m.select(
-        (F.col("_idx") + 1).alias("_idx"),
-        F.col("total_crime").alias("prev_total"),
-        F.col("clear_pct").alias("prev_clear_pct"),
+
+    def of(column: str, later: int) -> Column:
+        return F.max(F.when(F.col("_later") == later, F.col(column)))
+
+    j = m.groupBy("_idx").agg(
+        of("years", 0).alias("years"), of("months", 0).alias("months"),
+        of("total_crime", 0).alias("total_crime"), of("total_crime", 1).alias("prev_total"),
+        of("clear_pct", 0).alias("clear_pct"), of("clear_pct", 1).alias("prev_clear_pct"),
     )
-    j = m.join(prev, "_idx", "left")
-    return j.select(
+    return j.where(F.col("years").isNotNull()).select(
         "years", "months", "total_crime", "prev_total", "clear_pct", "prev_clear_pct",
         (F.col("clear_pct") - F.col("prev_clear_pct")).alias("clear_pct_change"),
     )
@@ -151,17 +153,18 @@ def rolling_30_day_counts(daily: DataFrame, days: int = 30) -> DataFrame:
 
     Each day's counts are spread to the ``days`` dates whose window contains it and summed
     per target date: a bounded fan-out followed by an aggregation, with no global window.
+    Target dates that have no incidents of their own are left out.
     """
     spread = daily.select(
-        F.explode(F.sequence(F.col("event_date"), F.date_add(F.col("event_date"), days - 1))).alias("event_date"),
+        F.posexplode(F.sequence(F.col("event_date"), F.date_add(F.col("event_date"), days - 1))).alias("age", "event_date"),
         F.col("total_crime").alias("t"),
         F.col("rain_total").alias("r"),
     )
     sums = spread.groupBy("event_date").agg(
-        F.sum("t").cast("long").alias("window_total"), F.sum("r").cast("long").alias("window_rain")
+        F.sum("t").cast("long").alias("window_total"), F.sum("r").cast("long").alias("window_rain"),
+        F.min("age").alias("age"),
     )
-    kept = sums.join(daily.select("event_date"), "event_date", "left_semi")
-    return kept.select(
+    return sums.where(F.col("age") == 0).select(
         "event_date", "window_total", "window_rain",
         (F.col("window_rain") / F.col("window_total")).alias("rain_share"),
     )
@@ -217,12 +220,11 @@ def approx_daily_count_quantiles(daily: DataFrame, accuracy: int = 100_000) -> D
 def heavy_blocks(cleaned: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Blocks holding at least ``min_share`` of cleaned incidents with a date and block.
 
-    Counts are exact (a partial aggregation per block); the total is one scalar.
+    Counts are exact (a partial aggregation per block) and stored, so that their total
+    needs no second scan of the incidents.
     """
     rows = cleaned.where(F.col("new_happeddate").isNotNull() & F.col("block").isNotNull())
-    counts = rows.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
-    total = rows.count()
-    if total == 0:
-        return counts.select("block", F.lit(0.0).alias("est_share")).limit(0)
+    counts = checkpointed(rows.groupBy("block").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 1  # without incidents there are no shares either
     share = F.col("n") / F.lit(float(total))
     return counts.where(share >= min_share).select("block", share.alias("est_share"))

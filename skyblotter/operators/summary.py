@@ -24,6 +24,22 @@ def monthly_condition_counts(with_weather: DataFrame) -> DataFrame:
     return condition_totals(with_weather, ["years", "months"])
 
 
+def restated_counters(outcomes: DataFrame, latest: DataFrame) -> DataFrame:
+    """Monthly counters of all accepted live incidents under their date's latest weather.
+
+    ``recovered`` counts those that had no weather yet when they arrived.
+    """
+    per_day = outcomes.where("status <> 'rejected'").groupBy("event_date").agg(
+        F.count("*").alias("n"), F.count_if(F.col("status") == "no_weather").alias("early"))
+    return per_day.join(latest, "event_date").groupBy(
+        F.year("event_date").alias("years"), F.month("event_date").alias("months")
+    ).agg(
+        F.sum("n").alias("total_crime"),
+        *[F.sum(F.when(F.col(c), F.col("n")).otherwise(0)).alias(f"{c}_total") for c in (*FLAGS, "clear")],
+        F.sum("early").alias("recovered"),
+    )
+
+
 def merge_counters(base: DataFrame, live: DataFrame, keys=("years", "months")) -> DataFrame:
     """Counters of either side summed per key, a missing side counting as zero."""
     cols = [*keys, *COUNTERS]

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from skyblotter.operators import analytics as A
 from skyblotter.operators import quality as Q
 from skyblotter.sources import cells as C
-from skyblotter.operators.enrich import incidents_with_weather, join_stations
-from skyblotter.operators.ingest import clean_incidents
+from skyblotter.functions.dates import normalize_date
+from skyblotter.operators import effects
+from skyblotter.operators.enrich import date_parts, incidents_with_weather, join_daily_weather
+from skyblotter.operators.ingest import clean_incidents, tag_site
+from skyblotter.operators.register import latest_lines
 from skyblotter.operators.summary import condition_totals, monthly_condition_counts
 from skyblotter.plans.batch import (
     BatchTables, rebuild, write_cleaned, write_monthly, write_with_station, write_with_weather,
@@ -21,7 +24,7 @@ from skyblotter.plans.batch import (
 from skyblotter.plans.batch import to_serving_rows
 from skyblotter.plans.inputs import Inputs
 from skyblotter.schemas import COUNTERS
-from skyblotter.session import job_root
+from skyblotter.session import checkpointed, job_root
 from skyblotter.sources.serving import publish_monthly
 from skyblotter.sources.tables import overwrite_table
 
@@ -202,13 +205,15 @@ def incident_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_funnel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows after each batch stage: scanned, required, with_station, with_weather."""
     i = Inputs(spark, source_dir)
-    raw = i.crime_raw()
-    cleaned = clean_incidents(raw)
-    with_station = join_stations(cleaned, i.stations())
-    with_weather = incidents_with_weather(cleaned, i.stations(), i.weather_summary())
-    stages = [("scanned", raw), ("required", cleaned), ("with_station", with_station),
-              ("with_weather", with_weather)]
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
+    required = (F.col("unuse").isNotNull() & F.col("happeddate").isNotNull()).alias("required")
+    lines = checkpointed(tag_site(  # a row per date, so that the incidents are read once
+        i.crime_raw().groupBy(required, normalize_date("happeddate").alias("new_happeddate")).agg(F.count("*").alias("n"))))
+    kept = lines.where("required")
+    stations = i.stations().select(F.col("name").alias("cityname"), F.col("code").alias("station_code"))
+    with_station = date_parts(kept).join(stations, "cityname")
+    stages = [("scanned", lines), ("required", kept), ("with_station", with_station),
+              ("with_weather", join_daily_weather(with_station, i.weather_summary()))]
+    parts = [df.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
              for name, df in stages]
     out = parts[0]
     for p in parts[1:]:
@@ -272,6 +277,21 @@ def store_counter_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def current_incident_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each incident's latest line; the whole register is stored, so that later files can be merged into it."""
+    path = f"{job_root(spark, 'current_incident_register', source_dir)}/register"
+    register = overwrite_table(latest_lines(Inputs(spark, source_dir).crime_raw()), path, "parquet")
+    return register.select(
+        "id", "casenumber", normalize_date("happeddate").alias("new_happeddate"), "block", "primarytype", "description",
+        "location", "arrest", "domestic", "updatedate", "lines")
+
+
+def weather_effect_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each weather condition raises or lowers the daily incidents of each offence type."""
+    i = Inputs(spark, source_dir)
+    return effects.weather_effect_by_type(clean_incidents(i.crime_raw()), i.weather_summary(), i.stations())
+
+
 def station_history_coverage_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each site's incident dates that have a weather row at one of its stations."""
     inputs = Inputs(spark, source_dir)

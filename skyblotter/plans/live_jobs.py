@@ -16,7 +16,7 @@ from skyblotter.functions.messages import INCIDENT, decode_messages
 from skyblotter.functions.shares import condition_shares as shares_of
 from skyblotter.functions.shares import format_share_report
 from skyblotter.operators import live as L
-from skyblotter.operators.summary import merge_counters, monthly_condition_counts
+from skyblotter.operators.summary import merge_counters, monthly_condition_counts, restated_counters
 from skyblotter.plans.batch import to_serving_rows
 from skyblotter.plans.inputs import Inputs
 from skyblotter.plans.jobs import weather_joined
@@ -99,6 +99,19 @@ def weather_reclassified_incidents(spark: SparkSession, source_dir: str) -> Data
     return L.reclassified_incidents(layer.outcomes(), layer.latest())
 
 
+def restate_live_counters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live incidents counted again under each date's final weather.
+
+    Each month's corrections, restated minus live counters, are stored beside the result.
+    """
+    layer = live_layer(spark, source_dir)
+    root = job_root(spark, "restate_live_counters", source_dir)
+    restated = overwrite_table(restated_counters(layer.outcomes(), layer.latest()), f"{root}/restated", "parquet")
+    counted = layer.counters().select("years", "months", *[(-F.col(c)).alias(c) for c in COUNTERS])
+    merge_counters(restated, counted).write.mode("overwrite").parquet(f"{root}/corrections")
+    return restated
+
+
 def day_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unpadded day keys shared by two or more live weather dates."""
     return L.day_key_collisions(live_layer(spark, source_dir).latest())

@@ -32,10 +32,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def job_root(spark: SparkSession, job: str, source: str) -> str:
-    """Folder for one job over one input folder within this application.
+    """Folder for one job over one input folder within one deployment.
 
-    Reruns in the same application reuse it (tables are overwritten and streams resume
-    from their checkpoints); a new application starts from a clean folder.
+    Reruns in the same deployment reuse it: tables are overwritten, and streams resume from
+    their checkpoints. ``spark.skyblotter.deployment`` names the deployment; without it, each
+    application is one of its own and starts from a clean folder.
     """
-    token = hashlib.sha1(f"{source}|{spark.sparkContext.applicationId}".encode()).hexdigest()[:12]
+    deployment = spark.conf.get("spark.skyblotter.deployment", None) or spark.sparkContext.applicationId
+    token = hashlib.sha1(f"{source}|{deployment}".encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/skyblotter/{job}/{token}"

@@ -3,29 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyblotter.schemas import RAW_INCIDENT_SCHEMA
+from skyblotter.schemas import RAW_INCIDENT_FIELDS, RAW_INCIDENT_SCHEMA
 
+CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-def scan_incident_csv(spark: SparkSession, path: str, header: bool = False, multiline: bool = True) -> DataFrame:
+
+def scan_incident_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a directory (or glob) of incident CSV files into the 23 text fields.
 
     The schema is fixed and never inferred. Fields are comma-separated, double-quoted
-    when needed, with doubled quotes inside. Header lines are ordinary rows unless
-    ``header`` is set. A short line leaves its missing fields NULL. Spark reads an empty
-    field as NULL; the first field is turned back into '' so that only lines lacking it
-    entirely are dropped by cleaning.
+    when needed, with doubled quotes inside. Header lines are ordinary rows. A short line
+    leaves its missing fields NULL. Spark reads an empty field as NULL; the first field is
+    turned back into '', which every line has, a blank one too.
 
-    ``multiline`` lets quoted fields hold line breaks; such files are read one task per
-    file, so keep files moderately sized (the export writes one file per extract).
+    Large files are split between tasks. ``multiline`` lets quoted fields hold line breaks;
+    then each file is read by one task and blank lines are skipped.
     """
-    df = (
-        spark.read.schema(RAW_INCIDENT_SCHEMA)
-        .option("header", header)
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    if multiline:
+        df = spark.read.schema(RAW_INCIDENT_SCHEMA).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    else:
+        fields = F.from_csv("value", ", ".join(f"{c} string" for c in RAW_INCIDENT_FIELDS), CSV_OPTIONS)
+        df = spark.read.text(path).select(fields.alias("line")).select("line.*")
     return df.withColumn("unuse", F.coalesce(F.col("unuse"), F.lit("")))

@@ -9,6 +9,7 @@ classpath, ``publish_to_kafka`` writes the same unkeyed values to a real topic.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyblotter.functions.messages import WEATHER
 from skyblotter.schemas import TOPIC_SCHEMA
 
 
@@ -52,11 +53,11 @@ def read_topic_stream(spark, path: str, max_files_per_trigger: int = None) -> Da
     return reader.parquet(path)
 
 
-def read_kafka_stream(spark, servers: str, topic: str) -> DataFrame:
+def read_kafka_stream(spark, servers: str, topic: str, kind: str) -> DataFrame:
     """A Kafka topic as a streaming DataFrame with the topic columns (needs the connector).
 
-    ``seq`` is derived from the record timestamp, partition and offset so that both
-    topics can be ordered together.
+    ``seq`` orders the messages of both topics by time, weather first, then partition and
+    offset. It is unique for up to 256 partitions, each with 8192 messages a millisecond.
     """
     raw = (
         spark.readStream.format("kafka")
@@ -66,8 +67,9 @@ def read_kafka_stream(spark, servers: str, topic: str) -> DataFrame:
         .load()
     )
     return raw.select(
-        (F.unix_micros("timestamp") * 1000 + F.col("partition") % 1000).alias("seq"),
-        F.col("timestamp").alias("arrival_ts"),
+        (((F.unix_millis("timestamp") * 2 + int(kind != WEATHER)) * 256 + F.col("partition")) * 8192
+         + F.col("offset") % 8192).alias("seq"),
+        F.col("timestamp").cast("timestamp_ntz").alias("arrival_ts"),
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"),

@@ -30,6 +30,7 @@ from skyblotter.operators.live import (
     weather_versions,
 )
 from skyblotter.schemas import COUNTERS, FLAGS, MONTHLY_SCHEMA, TOPIC_SCHEMA
+from skyblotter.sources.topics import read_topic_stream
 
 _BOOL = T.BooleanType()
 VERSION_SCHEMA = T.StructType(
@@ -81,14 +82,14 @@ class LiveLayer:
         self.tables = LiveTables(root)
 
     # -- reading the two topics ---------------------------------------------------------
-    def source(self, crime_path: str, weather_path: str, max_files_per_trigger: int = None) -> DataFrame:
-        def topic(path, kind):
-            reader = self.spark.readStream.schema(TOPIC_SCHEMA)
-            if max_files_per_trigger:
-                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-            return reader.parquet(path).withColumn("_kind", F.lit(kind))
-
-        return topic(crime_path, INCIDENT).unionByName(topic(weather_path, WEATHER))
+    def source(self, crime: str | DataFrame, weather: str | DataFrame, max_files_per_trigger: int = None) -> DataFrame:
+        """Both topics, each given as a folder of message files or as a stream such as ``read_kafka_stream``'s."""
+        def topic(messages, kind):
+            if isinstance(messages, str):
+                messages = read_topic_stream(self.spark, messages, max_files_per_trigger)
+            return messages.withColumn("_kind", F.lit(kind))
+
+        return topic(crime, INCIDENT).unionByName(topic(weather, WEATHER))
 
     # -- one micro-batch ---------------------------------------------------------------
     def _write(self, df: DataFrame, folder: str, batch_id: int) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyblotter.plans import live_jobs as LJ
 from skyblotter.schemas import TOPIC_SCHEMA
+from skyblotter.sources.topics import read_topic_stream
 from skyblotter.streaming.live import LiveLayer
 from tests.conftest import data_dir
 
@@ -61,6 +62,17 @@ def test_many_batches_and_restart_match_single_pass(spark):
     assert layer.outcomes().count() == n_msgs
 
 
+def test_topics_can_be_given_as_streams(spark, tmp_path):
+    src = data_dir("sf0.001")
+    topics = []
+    for name in ("crime_topic", "weather_topic"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{tmp_path}/{name}")
+        topics.append(read_topic_stream(spark, f"{tmp_path}/{name}"))
+    layer = LiveLayer(spark, f"{tmp_path}/live")
+    layer.run_available(*topics)
+    assert _rows(layer.counters(), ["years", "months"]) == _rows(LJ.stream_monthly_counters(spark, src), ["years", "months"])
+
+
 def test_rerun_is_idempotent(spark):
     src = data_dir("sf0.01")
     before = _rows(LJ.stream_monthly_counters(spark, src), ["years", "months"])

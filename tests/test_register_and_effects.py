@@ -10,6 +10,7 @@ from skyblotter.operators.register import UPDATE_TIME, latest_lines
 from skyblotter.plans import expected_sql as X
 from skyblotter.plans import jobs, live_jobs
 from skyblotter.schemas import CONDITIONS, FLAGS, RAW_INCIDENT_FIELDS
+from skyblotter.sources.incidents import scan_incident_csv
 from tests.conftest import data_dir, duck_for
 
 SCALES = ["sf0.01", "odd"]
@@ -51,6 +52,12 @@ def test_files_can_be_merged_in_any_order(spark):
         assert sorted(map(str, latest_lines(second, latest_lines(first)).collect())) == whole
 
 
+def test_every_line_of_a_file_is_a_row(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('1,"x, ""y""",c\n\n2\n')
+    rows = scan_incident_csv(spark, str(tmp_path)).select("unuse", "id", "casenumber").collect()
+    assert sorted(map(tuple, rows)) == [("", None, None), ("1", 'x, "y"', "c"), ("2", None, None)]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_weather_effects(spark, scale):
     con, days = duck_for(data_dir(scale)), defaultdict(set)

@@ -11,6 +11,7 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 # Rows sent to a Python worker at once. Texts are far longer than what Spark's default is meant for.
 BATCH_ROWS = 1000
+MOST_TASKS = 50_000
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -24,6 +25,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text")
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Rows that each stand for much to read, one to a task, or a few where there are very many.
+
+    Without a number of partitions, Spark would join such small rows into a single task.
+    """
+    return files.repartition(min(max(files.count(), 1), MOST_TASKS))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, also where lambdas use it repeatedly."""
     return F.transform(F.array(value), body)[0]

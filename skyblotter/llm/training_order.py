@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyblotter.llm.columns import id_and_text
+from skyblotter.llm.columns import id_and_text, spread
 from skyblotter.llm.hashing import mix, text_slices
 from skyblotter.llm.tokens import tokenizer_file, word_encoder
 from skyblotter.session import checkpointed, storage_root
@@ -149,7 +149,7 @@ def read_slots(files: DataFrame, folder: str, length: int = LENGTH, shard: int =
                             [pa.array(range(slot, slot + len(rows)), pa.int64()), pa.array(rows, pa.binary())], names=["slot", "ids"])
                         slot += len(rows)
 
-    return files.select("shard", "path").repartition("shard").mapInArrow(read, "slot long, ids binary")
+    return spread(files.select("shard", "path")).mapInArrow(read, "slot long, ids binary")
 
 
 def documents_in_training_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyblotter.llm.columns import spread
 from skyblotter.session import checkpointed, storage_root
 
 MAGIC = b"\x1f\x8b\x08"
@@ -165,7 +166,7 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = RANGE_BYT
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    return spread(ranges).mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

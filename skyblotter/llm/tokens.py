@@ -12,7 +12,7 @@ import pyarrow as pa
 from skyblotter.llm.hashing import hash_words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 250_000
+CACHED_WORDS = 1_500_000  # about 30 bytes each
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -40,8 +40,9 @@ class WordEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.at = np.zeros(1, np.int64)  # where each known word's ids start in ids, and their end
+        self.known = np.empty(0, np.uint64)  # hashes of the known words in ascending order,
+        self.at = np.empty(0, np.int32)  # where each word's ids start in ids,
+        self.sizes = np.empty(0, np.int32)  # and how many they are
         self.ids = np.empty(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
@@ -53,30 +54,38 @@ class WordEncoder:
                 given = [words[i].lower() if self.lowers and tokenizer is self.letters else words[i] for i in part]
                 for i, e in zip(part, tokenizer.encode_batch_fast(given, add_special_tokens=False)):
                     encoded[i] = e.ids
-        self.known.update(zip(hashes.tolist(), range(len(self.known), len(self.known) + len(words))))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
+        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        place = np.searchsorted(self.known, hashes)
+        self.at = np.insert(self.at, place, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, place, sizes)
+        self.known = np.insert(self.known, place, hashes)
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in one array, and where each text's ids start in it."""
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The row of every word of the texts among the known words, and where each text's words start."""
         words = hash_words(texts, split_marks=True)
         distinct, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > CACHED_WORDS:
             self.clear()
-        get = self.known.get
-        row = np.fromiter((get(h, -1) for h in distinct.tolist()), np.int64, len(distinct))
-        new = np.flatnonzero(row < 0)
+        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
         if len(new):
             raw = words.data.tobytes()
-            row[new] = np.arange(len(self.known), len(self.known) + len(new))
             spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
             self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
-        row = row[place]
-        sizes = self.at[row + 1] - self.at[row]
-        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
+        return np.searchsorted(self.known, distinct)[place], words.first
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has."""
+        row, first = self._look_up(texts)
+        return np.diff(np.concatenate([np.zeros(1, np.int64), np.cumsum(self.sizes[row], dtype=np.int64)])[first])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in one array, and where each text's ids start in it."""
+        row, first = self._look_up(texts)
+        sizes = self.sizes[row]
+        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes, dtype=np.int64)])
         source = np.repeat(self.at[row] - ends[:-1], sizes) + np.arange(ends[-1])
-        return self.ids[source], ends[words.first]
+        return self.ids[source], ends[first]
 
 
 @lru_cache(maxsize=2)

@@ -28,9 +28,8 @@ SHARD = 16_384
 KEY = 20240601
 ROUNDS = 6
 CODEC = "zstd"  # ids are compressed on their way to the files
+COUNT = pa.schema([("part", pa.int32()), ("pieces", pa.int64())])
 PLACE = "doc_id long, piece int, length int, slot long, shard long, path string"
-SLICE = pa.schema([("part", pa.int32()), ("number", pa.int64()), ("pieces", pa.int64()), ("docs", pa.list_(pa.int64())),
-                   ("tokens", pa.list_(pa.int64())), ("ids", pa.binary())])  # the tokens of some documents
 
 
 def shuffled_slots(numbers: np.ndarray, total: int, key: int = KEY) -> np.ndarray:
@@ -52,6 +51,17 @@ def shuffled_slots(numbers: np.ndarray, total: int, key: int = KEY) -> np.ndarra
     return out.astype(np.int64)
 
 
+def _packed(ids: np.ndarray) -> pa.Array:
+    """Each row of 16-bit ids compressed: first all their low bytes, then all high ones, which packs better."""
+    halves = ids.view(np.uint8).reshape(*ids.shape, 2).transpose(0, 2, 1).copy()
+    return pa.array([pa.compress(own, CODEC, asbytes=True) for own in halves], pa.binary())
+
+
+def _unpacked(packed: pa.Array, length: int) -> bytes:
+    halves = b"".join(pa.decompress(x, 2 * length, CODEC, asbytes=True) for x in packed.to_pylist())
+    return np.frombuffer(halves, np.uint8).reshape(-1, 2, length).transpose(0, 2, 1).tobytes()
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
@@ -66,46 +76,43 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
     document's last sequence is filled up with ``end_id``. Ids are little-endian 16-bit
     numbers. Returns ``doc_id``, ``piece``, ``length`` (without filling), ``slot``, ``shard`` and
     ``path``.
+
+    The documents are read twice, first to count their sequences. So ``docs`` has to be a stored
+    table, whose parts stay the same; if one has changed, the job fails.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number = TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches):
-            ids, first = word_encoder(tokenizer).encode(batch.column("text"))
-            tokens = np.diff(first)
-            pieces = int((tokens // length + 1).sum())
-            halves = ids.astype("<u2").view(np.uint8).reshape(-1, 2).T  # all low bytes, then all high ones: packs better
-            yield pa.RecordBatch.from_pylist([{
-                "part": part, "number": number, "pieces": pieces, "docs": batch.column("doc_id").to_numpy(), "tokens": tokens,
-                "ids": pa.compress(halves.tobytes(), CODEC, asbytes=True),
-            }], SLICE)
-            number += pieces
-
-    encoded = checkpointed(id_and_text(docs).mapInArrow(
-        encode, "part int, number long, pieces long, docs array<long>, tokens array<long>, ids binary"))
-    before, total = {}, 0  # one number for each partition
-    for row in encoded.groupBy("part").agg(F.sum("pieces").alias("n")).orderBy("part").collect():
-        before[row["part"]], total = total, total + row["n"]
+    docs = id_and_text(docs)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer)
+        pieces = sum(int((encoder.count(b.column("text")) // length + 1).sum()) for b in text_slices(batches))
+        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "pieces": [pieces]}, COUNT)
+
+    numbers, total = {}, 0  # the first sequence and the one after the last, for each part of the table
+    for row in sorted(docs.mapInArrow(count, "part int, pieces long").collect()):
+        numbers[row["part"]] = total, total + row["pieces"]
+        total += row["pieces"]
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                part, number, n, docs, tokens, packed = (c[row] for c in batch.columns)
-                docs, tokens, n = docs.values.to_numpy(), tokens.values.to_numpy(), n.as_py()
-                halves = np.frombuffer(pa.decompress(packed.as_buffer(), 2 * int(tokens.sum()), CODEC), np.uint8)
-                pieces = tokens // length + 1
-                begin = np.cumsum(pieces) - pieces
-                ids = np.full(n * length, end_id, "<u2")
-                shift = begin * length - (np.cumsum(tokens) - tokens)
-                ids[np.repeat(shift, tokens) + np.arange(tokens.sum())] = halves.reshape(2, -1).T.copy().view("<u2").ravel()
-                piece = np.arange(n) - np.repeat(begin, pieces)
-                slots = shuffled_slots(before[part.as_py()] + number.as_py() + np.arange(n), total, key)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(docs, pieces)), pa.array(piece.astype(np.int32)),
-                    pa.array(np.minimum(length, np.repeat(tokens + 1, pieces) - piece * length).astype(np.int32)),
-                    pa.array(slots), pa.array(slots // shard),
-                    pa.array([pa.compress(own, CODEC, asbytes=True) for own in ids.reshape(n, length)], pa.binary()),
-                ], names=["doc_id", "piece", "length", "slot", "shard", "ids"])
+        encoder = word_encoder(tokenizer)
+        number, until = numbers.get(TaskContext.get().partitionId(), (0, 0))
+        for batch in text_slices(batches):
+            tokens, text_at = encoder.encode(batch.column("text"))
+            sizes = np.diff(text_at)
+            pieces = sizes // length + 1
+            n, begin = int(pieces.sum()), np.cumsum(pieces) - pieces
+            ids = np.full(n * length, end_id, "<u2")
+            ids[np.repeat(begin * length - text_at[:-1], sizes) + np.arange(len(tokens))] = tokens
+            piece = np.arange(n) - np.repeat(begin, pieces)
+            slots = shuffled_slots(number + np.arange(n), total, key)
+            number += n
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(batch.column("doc_id").to_numpy(), pieces)), pa.array(piece.astype(np.int32)),
+                pa.array(np.minimum(length, np.repeat(sizes + 1, pieces) - piece * length).astype(np.int32)),
+                pa.array(slots), pa.array(slots // shard), _packed(ids.reshape(n, length)),
+            ], names=["doc_id", "piece", "length", "slot", "shard", "ids"])
+        if number != until:
+            raise ValueError("The documents changed while they were read")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
@@ -123,14 +130,14 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
                     path = f"{root}/shard-{now:08d}-{TaskContext.get().taskAttemptId()}.bin"
                     out = store.open_output_stream(path)
                 rows = batch.slice(a, b - a)
-                out.write(b"".join(pa.decompress(x, 2 * length, CODEC, asbytes=True) for x in rows.column("ids").to_pylist()))
+                out.write(_unpacked(rows.column("ids"), length))
                 yield pa.RecordBatch.from_arrays(
                     [*[rows.column(c) for c in ("doc_id", "piece", "length", "slot", "shard")], pa.array([path] * (b - a))],
                     names=["doc_id", "piece", "length", "slot", "shard", "path"])
         if out:
             out.close()
 
-    dealt = encoded.mapInArrow(sequences, "doc_id long, piece int, length int, slot long, shard long, ids binary")
+    dealt = docs.mapInArrow(sequences, "doc_id long, piece int, length int, slot long, shard long, ids binary")
     return checkpointed(dealt.repartition("shard").sortWithinPartitions("shard", "slot").mapInArrow(write, PLACE))
 
 

@@ -13,7 +13,7 @@ from skyblotter.operators import analytics as A
 from skyblotter.operators import quality as Q
 from skyblotter.sources import cells as C
 from skyblotter.functions.dates import normalize_date
-from skyblotter.operators import effects
+from skyblotter.operators import effects, nearest
 from skyblotter.operators.enrich import date_parts, incidents_with_weather, join_daily_weather
 from skyblotter.operators.ingest import clean_incidents, tag_site
 from skyblotter.operators.register import latest_lines
@@ -292,6 +292,12 @@ def weather_effect_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return effects.weather_effect_by_type(clean_incidents(i.crime_raw()), i.weather_summary(), i.stations())
 
 
+def nearest_station_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly condition counters per station, each incident under its nearest station's weather."""
+    i = Inputs(spark, source_dir)
+    return nearest.nearest_station_monthly_counts(clean_incidents(i.crime_raw()), i.stations(), i.weather_summary())
+
+
 def station_history_coverage_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each site's incident dates that have a weather row at one of its stations."""
     inputs = Inputs(spark, source_dir)

@@ -21,8 +21,15 @@ from skyblotter.session import checkpointed, storage_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays unclear."""
-    found = identify_languages(docs, fit_languages(docs)).where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_SCORE))
+    """Drop documents without letters and those whose language stays unclear.
+
+    Languages are learned from the documents that have ``lang``. If there are none with text,
+    no language can be told, and every document that has a letter stays.
+    """
+    net = fit_languages(docs)
+    if net is None:
+        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, net).where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_SCORE))
     return docs.join(found.select("doc_id"), "doc_id", "left_semi")
 
 

@@ -245,3 +245,12 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     packed = corpus_pipeline.run(spark, folder)
     kept = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert 0.8 * docs.count() < len(kept) < docs.count()
+
+
+def test_pipeline_keeps_unlabelled_documents(spark):
+    import corpus_pipeline
+
+    rows = [(1, "plain words", None), (2, "123 !!", None), (3, None, None), (4, "", "en"), (5, "слово", None), (6, "語 7", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 5, 6]

@@ -4,7 +4,9 @@ Each permutation of the shingle hashes gives two signature values, its minimum a
 maximum, so half as many permutations are computed as there are values. Documents that agree
 in all values of a band are candidates. Candidates are gathered into families, and whole
 shingle sets are compared within a family. A family too large for one task is cut into
-chunks, and only documents outside its main group are compared across chunks.
+chunks. Each chunk is compared in itself, together with a few documents that most others
+meet, so that a large group becomes one. Then chunks are compared in pairs, and only those
+of their documents that share a band with another group.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyblotter.llm.columns import id_and_text
@@ -26,6 +28,7 @@ PERCENT = 80
 # Two documents of similarity 0.8 miss all 36 bands of 5 values with a chance below 1e-6.
 BANDS, BAND_VALUES = 36, 5
 CHUNK_SHINGLES = 500_000
+GUESTS = 8  # documents of a large family that are compared in all of its chunks
 
 _values = np.random.default_rng(20240601).integers(0, 1 << 32, (2, BANDS * BAND_VALUES // 2, 1), dtype=np.uint64)
 FACTORS, SHIFTS = (_values[0] | np.uint64(1)).astype(np.uint32), _values[1].astype(np.uint32)
@@ -63,16 +66,17 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def _linked(sets: list[np.ndarray], percent: int, group: np.ndarray) -> list[tuple[int, int]]:
     """Enough of the links between these sets to connect all that are connected.
 
-    A set is compared with all others at once, until every set outside the largest group has
-    been. So no link between two groups can be missed.
+    ``group`` numbers the groups that are connected already. A set is compared with all others
+    at once, until every set outside the largest group has been. So no link between two groups
+    can be missed.
     """
     sizes = np.array([len(s) for s in sets])
     _, members = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    group, compared, links = np.arange(len(sets)), np.zeros(len(sets), bool), []
+    group, compared, links = group.copy(), np.zeros(len(sets), bool), []
     while True:
         largest = np.bincount(group).argmax()
         waiting = np.flatnonzero((group != largest) & ~compared)
@@ -90,20 +94,48 @@ def _linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Exact links (``a``, ``b``) within each family's chunks (``doc_id``, ``family``, ``chunk``, ``n_shingles``)."""
+    """Exact links (``a``, ``b``) within each family's chunks.
+
+    ``members`` has ``doc_id``, ``family``, ``chunk``, ``n_shingles`` and ``component``, the same
+    for documents that are known to be connected.
+    """
     bins = (members.agg(F.sum("n_shingles")).first()[0] or 0) // CHUNK_SHINGLES + 1
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("family", "ascending"), ("chunk", "ascending"), ("doc_id", "ascending")])
-        ids, family, chunk = (table.column(c).to_numpy() for c in ("doc_id", "family", "chunk"))
+        ids, family, chunk, known = (table.column(c).to_numpy() for c in ("doc_id", "family", "chunk", "component"))
         new = np.flatnonzero((np.diff(family) != 0) | (np.diff(chunk) != 0)) + 1
         sets, links = shingle_sets(table.column("text").combine_chunks(), size), []
         for a, b in zip([0, *new.tolist()], [*new.tolist(), len(ids)]):
-            links += [(ids[a + x], ids[a + y]) for x, y in _linked(sets[a:b], percent)]
+            links += [(ids[a + x], ids[a + y]) for x, y in _linked(sets[a:b], percent, np.unique(known[a:b], return_inverse=True)[1])]
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     dealt = members.withColumn("bin", F.pmod(F.xxhash64("family", "chunk"), F.lit(bins)))
-    return dealt.drop("n_shingles").join(docs, "doc_id").groupBy("bin").applyInArrow(compare, "a long, b long")
+    return dealt.drop("n_shingles", "chunks").join(docs, "doc_id").groupBy("bin").applyInArrow(compare, "a long, b long")
+
+
+def _guests(heads: DataFrame, large: DataFrame) -> DataFrame:
+    """The documents of each family that most others meet, once for every chunk but their own."""
+    order = Window.partitionBy("family").orderBy(F.desc("met"), "doc_id")
+    met = heads.groupBy(F.col("head").alias("doc_id")).agg(F.sum("n").alias("met"))
+    most = large.join(met, "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= GUESTS)
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), F.col("chunk"))
+    return most.withColumn("chunk", F.explode(others)).select(large.columns)
+
+
+def _across(large: DataFrame, links: DataFrame, banded: DataFrame) -> DataFrame:
+    """Members for comparing chunks in pairs: those that share a band with another group in the other chunk."""
+    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = large.drop("component").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    keys = checkpointed(placed.join(banded, "doc_id"))
+    groups = keys.groupBy("band", "chunk").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = groups.groupBy("band").agg(
+        F.collect_list(F.struct("chunk", "low", "high")).alias("there"), F.min("low").alias("low"), F.max("high").alias("high")
+    ).where("low < high").select("band", "there")
+    apart = F.filter("there", lambda c: (c.chunk != F.col("chunk")) & (
+        (c.low != F.col("component")) | (c.high != F.col("component"))))
+    pair = F.transform(apart, lambda c: F.least(c.chunk, "chunk") * F.col("chunks") + F.greatest(c.chunk, "chunk"))
+    return keys.join(mixed, "band").withColumn("chunk", F.explode(pair)).select(large.columns).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -138,23 +170,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
         .join(distinct.select("doc_id", "n_shingles"), "doc_id")
     )
     chunks = families.groupBy("family").agg(F.expr(f"sum(n_shingles) div {CHUNK_SHINGLES} + 1").alias("chunks"))
-    families = checkpointed(families.join(chunks, "family"))
-    own_chunk, all_chunks = F.array(F.pmod(F.xxhash64("doc_id"), "chunks")), F.sequence(F.lit(0), F.col("chunks") - 1)
-
-    def in_chunks(everywhere, members: DataFrame) -> DataFrame:
-        chunk = F.explode(F.when(everywhere, all_chunks.cast("array<long>")).otherwise(own_chunk)).alias("chunk")
-        return members.select("doc_id", "family", "n_shingles", chunk)
-
-    links = checkpointed(_links(in_chunks(F.col("doc_id") == F.col("family"), families), docs, size, percent))
+    families = checkpointed(families.join(chunks, "family").select(
+        "doc_id", "family", "n_shingles", "chunks", F.pmod(F.xxhash64("doc_id"), "chunks").alias("chunk"),
+        F.col("doc_id").alias("component")))
     large = families.where("chunks > 1")
-    if not large.isEmpty():
-        found = connected_components(links)
-        placed = large.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
-        main = (placed.groupBy("family", "component").agg(F.count("*").alias("n"))
-                .groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
-        aside = in_chunks(F.col("component") != F.col("main"), placed.join(main, "family"))
-        links = links.union(_links(aside, docs, size, percent))
+    if large.isEmpty():
+        links = _links(families, docs, size, percent)
+    else:
+        links = checkpointed(_links(families.union(_guests(heads, large)), docs, size, percent))
+        links = links.union(_links(checkpointed(_across(large, links, banded)), docs, size, percent))
     components = connected_components(links).select(F.col("node").alias("first"), "component")
     firsts = distinct.select("set_a", "set_b", F.col("doc_id").alias("first")).join(components, "first", "left")
     return sketches.drop("bands").join(firsts, ["set_a", "set_b"], "left").select(

@@ -61,7 +61,8 @@ def folder(docs, tmp_path):
     return str(tmp_path)
 
 
-def test_near_duplicates(docs, texts, monkeypatch):
+def expected_groups(texts):
+    """Number of four-word shingles and smallest connected document of each text, from all pairs."""
     sets = {}
     for i, t in texts.items():
         w = words_of((t or "").translate(FOLD))
@@ -72,10 +73,32 @@ def test_near_duplicates(docs, texts, monkeypatch):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_duplicates(docs, texts, monkeypatch):
+    expected = expected_groups(texts)
     for chunk in (500_000, 700):  # the second cuts families into chunks
         monkeypatch.setattr(neardup, "CHUNK_SHINGLES", chunk)
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicates(docs, 4).collect()}
-        assert got == {i: (len(sets[i]), group[i]) for i in sets}
+        assert got == expected
+
+
+def test_large_family_of_small_groups_is_compared_in_bounded_parts(spark, monkeypatch):
+    base = random_text(200)
+    loose = [variant(base, 6) for _ in range(40)]  # alike enough to share bands, not to be linked
+    texts = dict(enumerate(loose + [variant(t, 1) for t in loose]))
+    expected, sizes, links = expected_groups(texts), [], neardup._links
+
+    def measured(members, *rest):
+        sizes.append(members.groupBy("family", "chunk").agg({"n_shingles": "sum"}).toPandas().iloc[:, 2].max())
+        return links(members, *rest)
+
+    monkeypatch.setattr(neardup, "CHUNK_SHINGLES", 2000)
+    monkeypatch.setattr(neardup, "_links", measured)
+    rows = neardup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
+    assert len({g for _, g in expected.values()}) > 20 and len(sizes) == 2 and max(sizes) < 4 * 2000
 
 
 def test_components_of_a_long_chain(spark):

@@ -1,11 +1,11 @@
 """Find licence statements by an exact set-similarity join of templates with text blocks.
 
-A text block is the stretch of words that a template would fill, with some room for
-insertions. A block matches if it contains enough of the template's distinct words. The
-join never compares all pairs: words are ordered by how many documents have them, and a
-matching block must contain one of a template's few rarest words (prefix filter), at the
-place that the template gives it (position filter), with enough words around it (length
-filter).
+A text block is any stretch of as many words as a template has, with some room for
+insertions. A block matches if it contains enough of the template's distinct words, in any
+order. The join never compares all pairs: words are ordered by how many documents have
+them, and a matching block must contain one of a template's few rarest words (prefix
+filter). Blocks around such a word are tried only if all of them together have enough of
+the template's words (position filter).
 """
 
 from __future__ import annotations
@@ -67,23 +67,26 @@ def _prefixes(words: DataFrame, templates: dict[str, str], phrases: set[str], co
         distinct = sorted(set(text), key=lambda w: (frequency.get(w, 0), w))
         need = len(distinct) if label in phrases else ceil(containment * len(distinct))
         for word in distinct[: len(distinct) - need + 1]:
-            rows += [(label, label in phrases, text, distinct, need, word, i) for i, w in enumerate(text) if w == word]
+            places = [i for i, w in enumerate(text) if w == word] if label in phrases else [0]
+            rows += [(label, label in phrases, text, distinct, need, word, i) for i in places]
     return rows
 
 
 def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, statements: dict[str, str] = STATEMENTS,
                     containment: float = CONTAINMENT) -> DataFrame:
-    """Every text block of ``docs`` (``doc_id``, ``text``) that matches a phrase or a statement.
+    """Where ``docs`` (``doc_id``, ``text``) have text blocks that match a phrase or a statement.
 
     Returns ``doc_id`` and ``n_words`` with ``label``, ``phrase`` (whether it is one),
-    ``start`` (number of the word where the template would start, from 0) and ``share``
-    (of the template's distinct words that the block has). Matches of rows with one ``doc_id`` add up. A document without a match gives
-    one row with nulls there. Templates are written in a-z and 0-9; a phrase uses a word once.
+    ``start`` (number of the block's first word, from 0) and ``share`` (of the template's
+    distinct words that the block has). All places of a phrase are given. For a statement, each
+    of its rarest words in the text gives the best of the blocks around it, the first of equals.
+    Matches of rows with one ``doc_id`` add up. A document without a match gives one row with
+    nulls there. Templates are written in a-z and 0-9; a phrase uses a word once.
     """
     words = docs.where("doc_id is not null").select("doc_id", plain_words(F.col("text")).alias("words"))
     index = _prefixes(words, phrases | statements, set(phrases), containment)
     templates = docs.sparkSession.createDataFrame(index, TEMPLATE)
-    reach = max((len(row[2]) for row in index), default=0) + ROOM
+    reach = max((len(row[2]) for row in index), default=0) + 2 * ROOM - 1
     rare = sorted({row[5] for row in index})
     hits = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())
     around = F.transform(hits, lambda i: F.struct(
@@ -91,19 +94,29 @@ def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, statemen
         F.greatest(i - reach, F.lit(0)).alias("from"),
         F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("near")))
     probes = words.select("doc_id", F.size("words").cast("long").alias("n_words"), F.explode_outer(around).alias("hit"))
-    start = F.col("hit.at") - F.col("place")  # where the template would start
-    inside = start - F.col("hit.from")
-    block = F.slice("hit.near", F.greatest(inside - ROOM, F.lit(0)) + 1, F.size("text") + 2 * ROOM)
-    shared = F.size(F.array_intersect("distinct_words", block))
-    exact = (inside >= 0) & (F.slice("hit.near", F.greatest(inside, F.lit(0)) + 1, F.size("text")) == F.col("text"))
-    found = F.when(F.col("phrase"), exact).otherwise((F.size(block) >= F.col("need")) & (shared >= F.col("need")))
+    here = F.col("hit.at") - F.col("hit.from")
+    place = here - F.col("place")  # where the phrase would start
+    exact = (place >= 0) & (F.slice("hit.near", F.greatest(place, F.lit(0)) + 1, F.size("text")) == F.col("text"))
+    length = F.size("text") + 2 * ROOM
+    first = F.greatest(here - length + 1, F.lit(0))  # of the blocks that contain the rare word
+
+    def shared(block: Column) -> Column:
+        return F.size(F.array_intersect("distinct_words", block))
+
+    blocks = F.transform(F.sequence(first, here), lambda i: F.struct(
+        shared(F.slice("hit.near", i + 1, length)).alias("shared"), (-i).alias("before")))
+    enough = shared(F.slice("hit.near", first + 1, here - first + length)) >= F.col("need")
+    best = F.when(F.col("phrase"), F.when(exact, F.struct(F.size("distinct_words").alias("shared"), (-place).alias("before")))
+                  ).when(enough, F.array_max(blocks))
     return (
         probes.join(F.broadcast(templates), F.col("hit.word") == templates["word"], "left")  # fixed templates
-        .withColumn("found", F.coalesce(found, F.lit(False)))
+        .withColumn("best", best)
+        .withColumn("found", F.coalesce(F.col("best.shared") >= F.col("need"), F.lit(False)))
         .select("doc_id", "n_words",
                 *[F.when(F.col("found"), c).alias(n) for n, c in (
-                    ("label", F.col("label")), ("phrase", F.col("phrase")), ("start", start.cast("long")),
-                    ("share", shared / F.size("distinct_words")))])
+                    ("label", F.col("label")), ("phrase", F.col("phrase")),
+                    ("start", (F.col("hit.from") - F.col("best.before")).cast("long")),
+                    ("share", F.col("best.shared") / F.size("distinct_words")))])
     )
 
 

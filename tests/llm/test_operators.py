@@ -203,6 +203,32 @@ def test_license_phrases(spark, folder, texts):
         assert set(labels) <= set(r.labels.split(",")) | {""}
 
 
+def test_license_statements_in_any_wording(spark):
+    """Every block of a text is compared with every template; the texts are made up."""
+    rows = [(1, "We note that this is licensed by Foo Inc under the Apache License, Version 2.0 and " + random_text(20)),
+            (2, "Version 2.0 of the Apache License: licensed under it"), (3, "MIT license, released under the terms"),
+            (4, "licensed a b c d e f g under the apache license version 2 0"), (5, None)]
+    statements = {label: t.split() for label, t in licenses.STATEMENTS.items()}
+    for i in range(6, 300):
+        words = list(RNG.choice(list(statements.values())))
+        for _ in range(RNG.randrange(5)):
+            words.insert(RNG.randrange(len(words)), RNG.choice(["foo", "the", "license"]))
+        if i % 3 == 0:
+            RNG.shuffle(words)
+        rows.append((i, " ".join(["start"] * RNG.randrange(30) + words + ["end"] * RNG.randrange(30))))
+    expected = set()
+    for i, t in rows:
+        w = re.findall("[a-z0-9]+", (t or "").lower())
+        for label, template in statements.items():
+            size, distinct = len(template) + 2 * licenses.ROOM, set(template)
+            most = max(len(distinct & set(w[a : a + size])) for a in range(len(w) + 1))
+            if most >= licenses.CONTAINMENT * len(distinct):
+                expected.add((i, label, most / len(distinct)))
+    matches = licenses.license_matches(spark.createDataFrame(rows, "doc_id long, text string"))
+    best = matches.where("not phrase").groupBy("doc_id", "label").agg({"share": "max"}).collect()
+    assert {tuple(r) for r in best} == expected and (1, "apache-2.0", 1.0) in expected
+
+
 def test_shards(spark, folder, texts):
     rows = sharding.document_shards(spark, folder).collect()
     slots = collections.defaultdict(list)

@@ -4,6 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_WIDTH = 1 << 16
+BUCKET_ROWS = 1 << 16
+
+
+def width_for(lowest: int, highest: int, rows: int) -> int:
+    """Width of buckets that hold about ``BUCKET_ROWS`` of so many rows spread over this range."""
+    return max(1, (highest - lowest + 1) * BUCKET_ROWS // max(rows, 1))
 
 
 def last_before(rows: DataFrame, keys: list[str], order: str, value: str, bucket_width: int = BUCKET_WIDTH) -> DataFrame:

@@ -41,9 +41,12 @@ def restated_counters(outcomes: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def merge_counters(base: DataFrame, live: DataFrame, keys=("years", "months")) -> DataFrame:
-    """Counters of either side summed per key, a missing side counting as zero."""
+    """Counters of either side summed per key, a missing side counting as zero.
+
+    A stored counter that is NULL, because its value could not be read, stays NULL.
+    """
     cols = [*keys, *COUNTERS]
     both = base.select(*cols).unionByName(live.select(*cols))
     return both.groupBy(*keys).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in COUNTERS]
+        *[F.when(F.count(c) == F.count(F.lit(1)), F.sum(c)).cast("long").alias(c) for c in COUNTERS]
     )

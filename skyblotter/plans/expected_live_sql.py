@@ -180,3 +180,45 @@ SELECT post_id, status,
                  AND prev.thunder IS NOT DISTINCT FROM thunder AND prev.tornado IS NOT DISTINCT FROM tornado
             THEN prev.post_id END AS repeat_of
 FROM d"""
+
+# Stored counters and weather, then a replay of the messages that the dump doesn't cover. A stored
+# key's weather holds for every day of 1900 to 2099 with that key, which is more than the topics name.
+RESUME_FROM_STORE_DUMP_SQL = DECODED_WITH + """
+, cells AS (
+  SELECT table_name, row_key, "column" AS col, arg_max(value, version_ts) AS value FROM store_cells GROUP BY ALL
+), stored AS (
+  SELECT row_key AS yearsmonth,
+""" + ",\n".join(
+    f"""    CASE WHEN count_if(col = 'crime:{c}') = 0 THEN 0
+         ELSE max(CASE WHEN col = 'crime:{c}' AND octet_length(value) = 8
+                  THEN CAST(('0x' || hex(value))::UBIGINT AS BIGINT) END) END AS {c}"""
+    for c in ("total_crime", *(f"{f}_total" for f in _FLAGS), "clear_total")
+) + """
+  FROM cells WHERE table_name = 'month_counters' GROUP BY row_key
+), days AS (
+  SELECT CAST(d AS DATE) AS d FROM range(DATE '1900-01-01', DATE '2100-01-01', INTERVAL 1 DAY) r(d)
+), reports AS (
+  SELECT d AS event_date, -1 AS seq,
+""" + ",\n".join(
+    f"    coalesce(max(CASE WHEN col = 'weather:{f}' THEN hex(value) SIMILAR TO '.*[1-9A-F].*' END), false) AS {f}" for f in _FLAGS
+) + """
+  FROM cells JOIN days ON row_key = year(d) || '' || month(d) || '' || day(d)
+  WHERE table_name = 'day_weather' GROUP BY d
+  UNION ALL
+  SELECT event_date, seq, """ + ", ".join(_FLAGS) + """ FROM decoded
+  WHERE kind = 'weather' AND valid AND arrival_ts > (SELECT max(version_ts) FROM store_cells)
+), since AS (
+  SELECT year(i.event_date) || '' || month(i.event_date) AS yearsmonth, count(*) AS total_crime,
+""" + ",\n".join(f"    count_if(r.{f}) AS {f}_total" for f in _FLAGS) + """,
+    count_if(NOT (""" + " OR ".join(f"r.{f}" for f in _FLAGS) + """)) AS clear_total
+  FROM decoded i ASOF JOIN reports r ON i.event_date = r.event_date AND i.seq > r.seq
+  WHERE i.kind = 'incident' AND i.valid AND i.arrival_ts > (SELECT max(version_ts) FROM store_cells)
+  GROUP BY 1
+)
+SELECT coalesce(s.yearsmonth, l.yearsmonth) AS yearsmonth,
+""" + ",\n".join(
+    f"  CASE WHEN s.yearsmonth IS NULL THEN l.{c} ELSE s.{c} + coalesce(l.{c}, 0) END AS {c}"
+    for c in ("total_crime", *(f"{f}_total" for f in _FLAGS), "clear_total")
+) + """
+FROM stored s FULL JOIN since l ON s.yearsmonth = l.yearsmonth
+"""

@@ -5,27 +5,25 @@ first job to run processes both topics to the end (an ``availableNow`` trigger)
 others resume from the same checkpoint, finding nothing new, and read its tables.
 """
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyblotter.functions.messages import INCIDENT, decode_messages
 from skyblotter.functions.shares import condition_shares as shares_of
 from skyblotter.functions.shares import format_share_report
 from skyblotter.operators import live as L
-from skyblotter.operators.summary import merge_counters, monthly_condition_counts, restated_counters
+from skyblotter.operators.summary import merge_counters, restated_counters
 from skyblotter.plans.batch import to_serving_rows
+from skyblotter.plans.file_counts import FileCounts
 from skyblotter.plans.inputs import Inputs
-from skyblotter.plans.jobs import weather_joined
-from skyblotter.schemas import COUNTERS, FLAGS, MONTHLY_SCHEMA
+from skyblotter.schemas import COUNTERS, FLAGS
 from skyblotter.session import job_root
 from skyblotter.sources import cells as C
 from skyblotter.sources.serving import publish_monthly
 from skyblotter.sources.tables import overwrite_table
+from skyblotter.sources.topics import read_topic_stream
 from skyblotter.streaming.live import LiveLayer
+from skyblotter.streaming.served import ServedCounters
 
 
 def live_layer(spark: SparkSession, source_dir: str) -> LiveLayer:
@@ -134,30 +132,24 @@ def possible_resends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- serving: batch plus live -------------------------------------------------------------
 
-def _batch_monthly(spark, source_dir):
-    """Stored monthly counts of the batch layer, counted again only after an input file changed."""
-    inputs = Inputs(spark, source_dir)
-    files = [t.select("_metadata.file_path", "_metadata.file_modification_time").distinct()
-             for t in (inputs.crime_raw(), inputs.stations(), inputs.weather_summary())]
-    state = reduce(DataFrame.union, files).agg(F.count("*"), F.sum(F.hash("*"))).first()
-    path = f"{job_root(spark, 'monthly_counts', source_dir)}/{state[0]}_{state[1]}"
-    schema = StructType([f for f in MONTHLY_SCHEMA if f.name in COUNTERS] + [f for f in MONTHLY_SCHEMA if f.name not in COUNTERS])
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-        complete = not stored.isEmpty()  # a write that failed leaves an empty folder
-    except AnalysisException:
-        complete = False
-    if not complete:
-        counts = monthly_condition_counts(weather_joined(spark, source_dir))
-        counts.write.mode("overwrite").partitionBy("years", "months").parquet(path)
-        stored = spark.read.schema(schema).parquet(path)
-    return stored.select(*MONTHLY_SCHEMA.fieldNames())
+def served(spark: SparkSession, source_dir: str) -> ServedCounters:
+    """The folder's served counters, with a new base if its batch files have changed."""
+    counters, counts = ServedCounters(live_layer(spark, source_dir)), FileCounts(spark, source_dir)
+    now, version = counters.current(), counts.version()
+    if now is None or now.source != version:
+        counters.replace(to_serving_rows(counts.read()), version)
+    return counters
+
+
+def _by_month(rows: DataFrame, *columns: str) -> DataFrame:
+    """Served rows with year and month as numbers."""
+    return rows.select(F.substring("yearsmonth", 1, 4).cast("int").alias("years"),
+                       F.expr("substring(yearsmonth, 5)").cast("int").alias("months"), *columns, *COUNTERS)
 
 
 def merged_monthly_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Served counters: batch counts plus live increments per month."""
-    live = live_layer(spark, source_dir).counters()
-    return merge_counters(_batch_monthly(spark, source_dir), live)
+    return _by_month(served(spark, source_dir).read())
 
 
 def condition_shares(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,47 +164,55 @@ def share_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def month_share_lookup(spark: SparkSession, source_dir: str, year: int = 2020, month: int = 7) -> DataFrame:
     """One month's formatted shares from the served counters, or no rows."""
-    merged = merged_monthly_counters(spark, source_dir)
-    month_rows = merged.where((F.col("years") == int(year)) & (F.col("months") == int(month)))
-    return format_share_report(month_rows, with_total=True)
+    month_rows = served(spark, source_dir).read().where(F.col("yearsmonth") == f"{int(year)}{int(month)}")
+    return format_share_report(_by_month(month_rows), with_total=True)
 
 
 def compact_live_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fold every completed live batch into the batch counts, recording ``through_batch``.
+    """Fold every complete live batch into the served base; ``through_batch`` is the last one in it.
 
-    The folded base is written to its own folder per ``through_batch``; deltas after it
-    stay in place, and compacting again with no new batch returns the same base.
+    Later batches stay as they are, and compacting again without new ones changes nothing.
     """
-    layer = live_layer(spark, source_dir)
-    through = layer.last_batch()
-    path = f"{layer.tables.compacted}/through_batch={through}"
-    base = merge_counters(_batch_monthly(spark, source_dir), layer.counters(through_batch=through))
-    out = base.select("years", "months", F.lit(through).cast("long").alias("through_batch"), *COUNTERS)
-    return overwrite_table(out, path, "parquet")
+    counters = served(spark, source_dir)
+    row = counters.compact()
+    base = spark.read.parquet(row.path).withColumn("through_batch", F.lit(row.through_batch).cast("long"))
+    return _by_month(base, "through_batch")
 
 
 def served_counters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compacted base plus the live deltas after its ``through_batch``."""
-    base = compact_live_deltas(spark, source_dir)
-    through = base.agg(F.max("through_batch")).first()[0]
-    layer = live_layer(spark, source_dir)
-    after = layer.counters(after_batch=-1 if through is None else int(through))
-    return merge_counters(base.drop("through_batch"), after)
+    """What readers get after compaction: the new base plus the live batches after it."""
+    counters = served(spark, source_dir)
+    counters.compact()
+    return _by_month(counters.read())
 
 
 def republish_year(spark: SparkSession, source_dir: str, year: int = 2020) -> DataFrame:
-    """Republish one year of batch counts over the merged served counters."""
-    root = job_root(spark, "republish_year", source_dir)
-    serving = f"{root}/serving"
-    merged = merged_monthly_counters(spark, source_dir)
-    publish_monthly(to_serving_rows(merged), serving, replace_all=True)
-    batch_year = _batch_monthly(spark, source_dir).where(F.col("years") == int(year))
-    served = publish_monthly(to_serving_rows(batch_year), serving)
-    return served.select(
-        F.substring("yearsmonth", 1, 4).cast("int").alias("years"),
-        F.expr("substring(yearsmonth, 5)").cast("int").alias("months"),
-        *COUNTERS,
-    )
+    """Republish one year of batch counts over the served counters."""
+    serving = f"{job_root(spark, 'republish_year', source_dir)}/serving"
+    publish_monthly(served(spark, source_dir).read(), serving, replace_all=True)
+    batch_year = FileCounts(spark, source_dir).read().where(F.col("years") == int(year))
+    return _by_month(publish_monthly(to_serving_rows(batch_year), serving))
+
+
+def resume_from_store_dump(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Go on counting from the dumped key-value stores, and serve stored plus new counts per month.
+
+    The first run loads the dump. It covers all messages up to its latest cell, so only later
+    ones are read. Further runs, also in a new application of the same deployment, load nothing
+    again: they read the messages that have come since.
+    """
+    layer = LiveLayer(spark, job_root(spark, "resume_from_store_dump", source_dir))
+    counters, inputs = ServedCounters(layer), Inputs(spark, source_dir)
+    if counters.current() is None:
+        cells = inputs.store_cells()
+        covered = cells.agg(F.max("version_ts").cast("string")).first()[0]
+        layer.seed(C.stored_weather(cells))
+        counters.replace(C.import_month_cells(cells).withColumnRenamed("row_key", "yearsmonth"), covered or "")
+    covered = F.lit(counters.current().source or None).cast("timestamp_ntz")
+    layer.run_available(*[
+        read_topic_stream(spark, inputs.stream_path(topic)).where(covered.isNull() | (F.col("arrival_ts") > covered))
+        for topic in ("crime_topic", "weather_topic")])
+    return counters.read()
 
 
 def form_post_validation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ STORE_CELL_SCHEMA = T.StructType([
     T.StructField("row_key", T.StringType()),
     T.StructField("column", T.StringType()),
     T.StructField("value", T.BinaryType()),
-    T.StructField("version_ts", T.TimestampType()),
+    T.StructField("version_ts", T.TimestampNTZType()),
 ])
 
 # The monthly counts table, as written and read back by the batch layer.

@@ -10,8 +10,8 @@ single partial aggregation per key.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyblotter.functions.dates import day_key, month_key
-from skyblotter.schemas import CONDITIONS, COUNTERS
+from skyblotter.functions.dates import date_from_digit_strings, day_key, month_key
+from skyblotter.schemas import CONDITIONS, COUNTERS, FLAGS
 
 
 def long_to_bytes(c: Column) -> Column:
@@ -86,3 +86,19 @@ def import_weather_cells(cells: DataFrame) -> DataFrame:
     typed = latest.select("row_key", *[byte_to_bool(F.col(f"{n}__v")).alias(n) for n in CONDITIONS])
     any_true = F.greatest(*[F.coalesce(F.col(f), F.lit(False)) for f in flags])
     return typed.withColumn("clear_derived", ~any_true)
+
+
+def stored_weather(cells: DataFrame) -> DataFrame:
+    """Weather of a cell dump per date, in the form of the latest live weather.
+
+    An unpadded key can stand for several dates, such as January 11 and November 1, and its
+    weather holds for each of them. Missing flags are false. ``seq`` is below any message's.
+    """
+    key = F.col("row_key")
+    dates = F.array(*[
+        date_from_digit_strings(F.substr(key, F.lit(1), F.lit(y)), F.substr(key, F.lit(y + 1), F.lit(m)), F.substr(key, F.lit(y + m + 1)))
+        for y in (1, 2, 3, 4) for m in (1, 2)])
+    dated = import_weather_cells(cells).withColumn("event_date", F.explode(F.array_distinct(dates)))
+    return dated.where(day_key("event_date") == key).select(
+        "event_date", F.lit(-1).cast("long").alias("seq"), *[F.coalesce(f, F.lit(False)).alias(f) for f in FLAGS],
+        F.col("clear_derived").alias("clear"))

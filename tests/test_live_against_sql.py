@@ -21,6 +21,7 @@ CASES = [
     (LJ.day_key_collisions, X.DAY_KEY_COLLISIONS_SQL),
     (LJ.late_report_lag, X.LATE_REPORT_LAG_SQL),
     (LJ.possible_resends, X.POSSIBLE_RESENDS_SQL),
+    (LJ.resume_from_store_dump, X.RESUME_FROM_STORE_DUMP_SQL),
     (LJ.form_post_validation, X.FORM_POST_VALIDATION_SQL),
 ]
 

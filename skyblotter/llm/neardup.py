@@ -2,11 +2,14 @@
 
 Each permutation of the shingle hashes gives two signature values, its minimum and its
 maximum, so half as many permutations are computed as there are values. Documents that agree
-in all values of a band are candidates. Candidates are gathered into families, and whole
-shingle sets are compared within a family. A family too large for one task is cut into
-chunks. Each chunk is compared in itself, together with a few documents that most others
-meet, so that a large group becomes one. Then chunks are compared in pairs, and only those
-of their documents that share a band with another group.
+in all values of a band are candidates, but so are many that are only somewhat alike.
+
+So candidates must also share a rare shingle. If each one's shingles are sorted by how many
+candidates have them, two similar documents have one in common among the first fifth. These
+meet in families, and whole shingle sets are compared within a family. A family too large for
+one task is cut into chunks. Each chunk is compared in itself, together with a few documents
+that most others meet, so that a large group becomes one. Then chunks are compared in pairs,
+and only those of their documents that share a rare shingle with another group.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from skyblotter.llm.columns import id_and_text
 from skyblotter.llm.components import connected_components
 from skyblotter.llm.hashing import WORD_BASE, hash_words, mix, text_slices, window_hashes
+from skyblotter.llm.tiles import by_owner, flat, lists, owner_number, tiled
 from skyblotter.session import checkpointed
 
 SHINGLE_WORDS = 5
@@ -93,6 +97,71 @@ def _linked(sets: list[np.ndarray], percent: int, group: np.ndarray) -> list[tup
             group[group == group[near[other]]] = group[one]
 
 
+def _rare_shingles(docs: DataFrame, ids: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``rare`` of those documents (``ids``) that share a rare shingle.
+
+    Rare are a document's first shingles by the number of documents that have them, as many as
+    a similar one can lack, plus one.
+    """
+    tiles = tiled(docs)
+    chosen, owners = tiles.of(ids), tiles.count
+
+    def names(hashes: np.ndarray) -> np.ndarray:
+        """The owner and half of a hash. Owners are given the half alone."""
+        return (owner_number(hashes, owners) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
+
+    def own_sets(table: pa.Table, given: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+        table = table.filter(pa.array(np.isin(table.column("doc_id").to_numpy(), flat(given.column("ids"))[0]))).combine_chunks()
+        return table, shingle_sets(table.column("text").combine_chunks(), size) if table.num_rows else []
+
+    def ask(table: pa.Table, given: pa.Table) -> pa.Table:
+        _, sets = own_sets(table, given)
+        hashes, counts = np.unique(np.concatenate(sets) if sets else np.empty(0, np.uint64), return_counts=True)
+        rows = list(by_owner(hashes, owners))
+        return pa.table({
+            "owner": pa.array([k for k, _ in rows], pa.int32()),
+            "tile": pa.array(given.column("tile").to_pylist()[:1] * len(rows), pa.int32()),
+            "shingles": lists([hashes[i].astype(np.uint32).view(np.int32) for _, i in rows], pa.int32()),
+            "counts": lists([counts[i] for _, i in rows], pa.int32()),
+        })
+
+    def answer(table: pa.Table) -> pa.Table:
+        shingles, row = flat(table.column("shingles"))
+        _, place = np.unique(shingles, return_inverse=True)
+        total = np.bincount(place, flat(table.column("counts"))[0])[place].astype(np.int32)
+        shared, cuts = total > 1, np.arange(1, table.num_rows)
+        cuts = np.searchsorted(row[shared], cuts)
+        return pa.table({"tile": table.column("tile"), "owner": table.column("owner"),
+                         "shingles": lists(np.split(shingles[shared], cuts), pa.int32()),
+                         "counts": lists(np.split(total[shared], cuts), pa.int32())})
+
+    def choose(table: pa.Table, given: pa.Table) -> pa.Table:
+        table, sets = own_sets(table, given)
+        shingles, row = flat(given.column("shingles"))
+        known = (given.column("owner").to_numpy()[row].astype(np.uint64) << np.uint64(32)) | shingles.view(np.uint32)
+        order = np.argsort(known)
+        known, counts, rare = known[order], flat(given.column("counts"))[0][order], []
+        for own in sets:
+            name = names(own)
+            place = np.minimum(np.searchsorted(known, name), max(len(known) - 1, 0))
+            shared = known[place] == name if len(known) else np.zeros(len(name), bool)
+            first = np.lexsort((name, np.where(shared, counts[place] if len(known) else 0, 1)))
+            first = first[: len(own) + 1 - -(-percent * len(own) // 100)]
+            rare.append(name[first[shared[first]]].view(np.int64))
+        found = pa.table({"doc_id": table.column("doc_id"), "text": table.column("text"), "rare": lists(rare, pa.int64())})
+        return found.filter(pa.array([len(r) > 0 for r in rare], pa.bool_()))
+
+    own = tiles.rows.groupBy("tile")
+    answers = (
+        own.cogroup(chosen.groupBy("tile")).applyInArrow(ask, "owner int, tile int, shingles array<int>, counts array<int>")
+        .groupBy("owner").applyInArrow(answer, "tile int, owner int, shingles array<int>, counts array<int>")
+    )
+    nothing = F.array().cast("array<int>")
+    given = answers.withColumn("ids", F.array().cast("array<bigint>")).unionByName(chosen.select(
+        "tile", F.lit(0).alias("owner"), nothing.alias("shingles"), nothing.alias("counts"), "ids"))
+    return own.cogroup(given.groupBy("tile")).applyInArrow(choose, "doc_id long, text string, rare array<long>")
+
+
 def _links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Exact links (``a``, ``b``) within each family's chunks.
 
@@ -123,19 +192,19 @@ def _guests(heads: DataFrame, large: DataFrame) -> DataFrame:
     return most.withColumn("chunk", F.explode(others)).select(large.columns)
 
 
-def _across(large: DataFrame, links: DataFrame, banded: DataFrame) -> DataFrame:
-    """Members for comparing chunks in pairs: those that share a band with another group in the other chunk."""
+def _across(large: DataFrame, links: DataFrame, sharing: DataFrame) -> DataFrame:
+    """Members for comparing chunks in pairs: those that share a rare shingle with another group in the other chunk."""
     found = connected_components(links).withColumnRenamed("node", "doc_id")
     placed = large.drop("component").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    keys = checkpointed(placed.join(banded, "doc_id"))
-    groups = keys.groupBy("band", "chunk").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = groups.groupBy("band").agg(
+    keys = checkpointed(placed.join(sharing, "doc_id"))
+    groups = keys.groupBy("shingle", "chunk").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = groups.groupBy("shingle").agg(
         F.collect_list(F.struct("chunk", "low", "high")).alias("there"), F.min("low").alias("low"), F.max("high").alias("high")
-    ).where("low < high").select("band", "there")
+    ).where("low < high").select("shingle", "there")
     apart = F.filter("there", lambda c: (c.chunk != F.col("chunk")) & (
         (c.low != F.col("component")) | (c.high != F.col("component"))))
     pair = F.transform(apart, lambda c: F.least(c.chunk, "chunk") * F.col("chunks") + F.greatest(c.chunk, "chunk"))
-    return keys.join(mixed, "band").withColumn("chunk", F.explode(pair)).select(large.columns).distinct()
+    return keys.join(mixed, "shingle").withColumn("chunk", F.explode(pair)).select(large.columns).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -163,8 +232,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     distinct = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(one).select("set_a", "set_b", "one.*")
 
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    meetings = banded.join(heads.drop("n"), "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    met = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    candidates = banded.join(met, "band").select("doc_id").distinct()
+    rare = checkpointed(_rare_shingles(docs, candidates, size, percent))
+    sharing = rare.select("doc_id", F.explode("rare").alias("shingle"))
+    heads = sharing.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    meetings = sharing.join(heads.drop("n"), "shingle").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     families = (
         connected_components(meetings).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
         .join(distinct.select("doc_id", "n_shingles"), "doc_id")
@@ -173,12 +246,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     families = checkpointed(families.join(chunks, "family").select(
         "doc_id", "family", "n_shingles", "chunks", F.pmod(F.xxhash64("doc_id"), "chunks").alias("chunk"),
         F.col("doc_id").alias("component")))
-    large = families.where("chunks > 1")
-    if large.isEmpty():
-        links = _links(families, docs, size, percent)
-    else:
-        links = checkpointed(_links(families.union(_guests(heads, large)), docs, size, percent))
-        links = links.union(_links(checkpointed(_across(large, links, banded)), docs, size, percent))
+    texts, large = rare.select("doc_id", "text"), families.where("chunks > 1")
+    links = checkpointed(_links(families.union(_guests(heads, large)), texts, size, percent))
+    links = links.union(_links(checkpointed(_across(large, links, sharing)), texts, size, percent))
     components = connected_components(links).select(F.col("node").alias("first"), "component")
     firsts = distinct.select("set_a", "set_b", F.col("doc_id").alias("first")).join(components, "first", "left")
     return sketches.drop("bands").join(firsts, ["set_a", "set_b"], "left").select(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyblotter.llm.columns import id_and_text
@@ -26,12 +26,20 @@ class Tiles:
     rows: DataFrame  # doc_id, text, tile
     count: int
 
+    def of(self, ids: DataFrame) -> DataFrame:
+        """``ids``, a list of ``doc_id`` for each tile that has some."""
+        return ids.groupBy(tile_number(self.count).alias("tile")).agg(F.collect_list("doc_id").alias("ids"))
+
+
+def tile_number(count: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+
 
 def tiled(docs: DataFrame, tile_bytes: int = TILE_BYTES) -> Tiles:
     """``doc_id`` and ``text`` with the number of each document's tile."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // tile_bytes + 1
-    return Tiles(id_and_text(docs).withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), count)
+    return Tiles(id_and_text(docs).withColumn("tile", tile_number(count)), count)
 
 
 def in_order(table: pa.Table) -> pa.Table:
@@ -39,9 +47,13 @@ def in_order(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(table, sort_keys=[("doc_id", "ascending")])).combine_chunks()
 
 
+def owner_number(hashes: np.ndarray, owners: int) -> np.ndarray:
+    return (hashes >> np.uint64(40)) % np.uint64(owners)
+
+
 def by_owner(hashes: np.ndarray, owners: int) -> Iterator[tuple[int, np.ndarray]]:
     """Which of the hashes (by position) each of so many owners keeps."""
-    owner = ((hashes >> np.uint64(40)) % np.uint64(owners)).astype(np.int64)
+    owner = owner_number(hashes, owners).astype(np.int64)
     order = np.argsort(owner, kind="stable")
     cuts = np.searchsorted(owner[order], np.arange(owners + 1))
     for k in np.flatnonzero(np.diff(cuts)).tolist():

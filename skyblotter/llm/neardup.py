@@ -248,7 +248,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
         F.col("doc_id").alias("component")))
     texts, large = rare.select("doc_id", "text"), families.where("chunks > 1")
     links = checkpointed(_links(families.union(_guests(heads, large)), texts, size, percent))
-    links = links.union(_links(checkpointed(_across(large, links, sharing)), texts, size, percent))
+    if not large.isEmpty():  # else every family was compared as a whole
+        links = links.union(_links(checkpointed(_across(large, links, sharing)), texts, size, percent))
     components = connected_components(links).select(F.col("node").alias("first"), "component")
     firsts = distinct.select("set_a", "set_b", F.col("doc_id").alias("first")).join(components, "first", "left")
     return sketches.drop("bands").join(firsts, ["set_a", "set_b"], "left").select(

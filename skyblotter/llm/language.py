@@ -124,12 +124,12 @@ def train(texts: list[str], labels: list[str], epochs: int = EPOCHS) -> ByteNetw
 
 
 def fit_languages(docs: DataFrame, allowed: Column | bool = True) -> ByteNetwork | None:
-    """Train on a sample of the rows of ``docs`` that are ``allowed`` and have ``text`` and ``lang``.
+    """Train on a sample of the rows of ``docs`` that are ``allowed`` and have ``doc_id``, ``text`` and ``lang``.
 
     About ``SAMPLE_TEXTS`` texts of each language are taken by the hash of ``doc_id``, and
     ``SAMPLE_CHARS`` characters from anywhere in each. None if there is nothing to learn from.
     """
-    known = docs.where(F.lit(True) & allowed & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = docs.where(F.lit(True) & allowed & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = known.groupBy("lang").agg(F.count("*").alias("n")).collect()
     if not counts:
         return None

@@ -124,27 +124,40 @@ def _members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
 
 
 def _page(uri: str | None) -> int | None:
-    return int(uri.strip("<>").rpartition(":")[2]) if uri else None
+    """The page id in a record's id. Other programs use ids of other kinds, which give None."""
+    last = (uri or "").strip("<>").rpartition(":")[2]
+    return int(last) if last.isdecimal() else None
 
 
-def _parsed(record: bytes) -> dict:
+def _parsed(record: bytes) -> dict | None:
+    """What a response or revisit record says, or None for records of other types."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    response = fields["WARC-Type"] == "response"
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    kind = fields.get("warc-type")
+    if kind not in ("response", "revisit"):
+        return None
+    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    told = [x.split(b":", 1)[1].strip() for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")]
+    algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    if kind == "response":
+        size, sha1 = len(payload), hashlib.sha1(payload).hexdigest()
+    else:
+        size = int(told[0]) if told else None
+        sha1 = base64.b32decode(digest).hex() if algorithm == "sha1" and len(digest) == 32 else None
     return {
-        "page_id": _page(fields["WARC-Record-ID"]), "uri": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-        "refers_to": _page(fields.get("WARC-Refers-To")), "payload_bytes": size,
-        "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
-        "payload": payload if response else None,
+        "page_id": _page(fields.get("warc-record-id")), "uri": fields.get("warc-target-uri"), "record_type": kind,
+        "refers_to": _page(fields.get("warc-refers-to")), "payload_bytes": size, "payload_digest": sha1,
+        "payload": payload if kind == "response" else None,
     }
 
 
 def read_archives(archives: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """All response and revisit records of archives (``path``, ``bytes``) in ``folder``'s file system.
 
-    Revisit records have no payload, but the length and SHA-1 of the one that they refer to.
+    Revisit records have no payload, but the length and SHA-1 of the one that they refer to, where
+    the archive tells them. ``page_id`` and ``refers_to`` are null if a record's id doesn't end in a
+    number, as in archives of other programs. Records of other types are left out.
     """
     ranges = archives.where("bytes > 0").select("path", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
@@ -159,8 +172,9 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = RANGE_BYT
                 rows, size = [], 0
                 with store.open_input_file(row["path"]) as file:
                     for record in _members(file, row["start"], row["start"] + range_bytes):
-                        rows.append(_parsed(record))
-                        size += len(record)
+                        if found := _parsed(record):
+                            rows.append(found)
+                            size += len(record)
                         if size > range_bytes:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, size = [], 0

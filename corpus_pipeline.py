@@ -41,10 +41,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document that loses all its words goes."""
-    kept = shared_passages_removed(docs).where("n_removed = 0 or n_removed < n_words").select("doc_id", "kept_text")
+    kept = shared_passages_removed(docs).where("n_removed = 0 or n_removed < n_words").select(
+        "doc_id", F.col("kept_text").alias("text"))
     rest = docs.drop("text", "n_chars").join(kept, "doc_id")
-    return rest.withColumnsRenamed({"kept_text": "text"}).withColumn(
-        "n_chars", F.length("text").cast("long")).select(docs.columns)
+    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyblotter.functions.messages import INCIDENT, WEATHER, decode_messages
-from skyblotter.operators.ordered import BUCKET_WIDTH, last_before
+from skyblotter.operators.ordered import BUCKET_WIDTH, highest_before, last_before
 from skyblotter.operators.summary import condition_totals
 from skyblotter.functions.dates import day_key
 from skyblotter.schemas import FLAGS
@@ -152,13 +152,18 @@ def day_key_collisions(latest: DataFrame) -> DataFrame:
 
 
 def possible_resends(messages: DataFrame, within_seconds: int = 600) -> DataFrame:
-    """Messages repeating a byte-identical earlier payload that arrived shortly before."""
+    """Messages repeating a byte-identical earlier payload that arrived shortly before, with the last such one.
+
+    Nearly always that is the last copy before the message. Only where this one is too old, though
+    an earlier one isn't, since messages came out of order, are the earlier copies searched.
+    """
+    earliest = F.col("arrival_ts") - F.expr(f"INTERVAL {within_seconds} SECONDS")
     sent = messages.where(F.col("value").isNotNull()).select(
         "seq", "value", "arrival_ts", F.struct("seq", "arrival_ts").alias("sent"))
-    recent = F.col("before.arrival_ts") >= F.col("arrival_ts") - F.expr(f"INTERVAL {within_seconds} SECONDS")
-    return last_before(sent, ["value"], "seq", "sent").where(recent).select("seq", F.col("before.seq").alias("prior_seq"))
-
-
-def unmatched_incidents(outcomes: DataFrame) -> DataFrame:
-    """Accepted incident messages that found no weather report yet (not counted)."""
-    return outcomes.where(F.col("status") == "no_weather")
+    copies = last_before(sent, ["value"], "seq", "sent").withColumnRenamed("before", "last").drop("sent")
+    copies = highest_before(copies, ["value"], "seq", F.col("arrival_ts")).where(F.col("before") >= earliest)
+    is_recent = F.col("last.arrival_ts") >= earliest
+    older = sent.select("value", F.col("seq").alias("prior_seq"), F.col("arrival_ts").alias("prior_ts"))
+    searched = copies.where(~is_recent).join(older, "value").where(
+        (F.col("prior_seq") < F.col("seq")) & (F.col("prior_ts") >= earliest)).groupBy("seq").agg(F.max("prior_seq").alias("prior_seq"))
+    return copies.where(is_recent).select("seq", F.col("last.seq").alias("prior_seq")).union(searched)

@@ -68,8 +68,8 @@ def date_spelling_class(col):
     return (
         F.when(col == "", "empty")
         .when(col.startswith(" "), "leading_space")
-        .when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} .+$"), "padded_with_time")
-        .when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), "padded")
+        .when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (?s:.+)"), "padded_with_time")
+        .when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), "padded")
         .when(col.rlike(r"^([0-9]/[0-9]{1,2}|[0-9]{1,2}/[0-9])/[0-9]{4}"), "unpadded")
         .otherwise("other")
     )

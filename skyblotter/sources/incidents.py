@@ -1,13 +1,38 @@
 """The incident export as comma-separated text files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyblotter.schemas import RAW_INCIDENT_FIELDS, RAW_INCIDENT_SCHEMA
+from skyblotter.schemas import RAW_INCIDENT_FIELDS
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
+def joined_lines(lines: DataFrame) -> DataFrame:
+    """Text lines (``value``, ``file``, ``block``, ``at``) put together where a quoted field goes on in the next line.
+
+    ``block`` is where a task's part of the file starts, and ``at`` grows within it. A line goes on if
+    an odd number of quotes stands before its end. Each block's quotes are counted first, so a
+    large file is read by many tasks, and the blocks before one tell whether it starts inside a field.
+    """
+    own = Window.partitionBy("file", "block").orderBy("at")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    counted = lines.withColumn("quotes", quotes)
+    blocks = counted.groupBy("file", "block").agg(F.sum("quotes").alias("total"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file", "block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    inside = (F.col("before") + F.sum("quotes").over(own) - F.col("quotes")) % 2 == 1
+    placed = counted.join(blocks, ["file", "block"]).withColumn("starts", ~inside)
+    # A record is named by the block and line where it starts; one that started before its block, by the last start there.
+    start = F.last(F.when(F.col("starts"), F.struct("block", "at")), ignorenulls=True)
+    placed = placed.withColumn("record", start.over(own.rowsBetween(Window.unboundedPreceding, 0)))
+    last = placed.groupBy("file", "block").agg(F.max(F.when(F.col("starts"), F.struct("block", "at"))).alias("last"))
+    last = last.select("file", "block", F.max("last").over(earlier).alias("open"))
+    named = placed.join(last, ["file", "block"]).withColumn("record", F.coalesce("record", "open"))
+    parts = F.sort_array(F.collect_list(F.struct("block", "at", "value")))
+    return named.groupBy("file", "record").agg(F.array_join(F.transform(parts, lambda p: p.value), "\n").alias("value"))
+
+
 def scan_incident_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a directory (or glob) of incident CSV files into the 23 text fields.
 
@@ -16,12 +41,17 @@ def scan_incident_csv(spark: SparkSession, path: str, multiline: bool = False) -
     leaves its missing fields NULL. Spark reads an empty field as NULL; the first field is
     turned back into '', which every line has, a blank one too.
 
-    Large files are split between tasks. ``multiline`` lets quoted fields hold line breaks;
-    then each file is read by one task and blank lines are skipped.
+    Large files are split between tasks. With ``multiline``, quoted fields may hold line breaks;
+    lines end with ``\\n`` then, and are shuffled once to put such records together.
     """
     if multiline:
-        df = spark.read.schema(RAW_INCIDENT_SCHEMA).options(**CSV_OPTIONS, multiLine=True).csv(path)
+        lines = spark.read.option("lineSep", "\n").text(path).select(
+            "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("at"))
+        lines = joined_lines(lines)
     else:
-        fields = F.from_csv("value", ", ".join(f"{c} string" for c in RAW_INCIDENT_FIELDS), CSV_OPTIONS)
-        df = spark.read.text(path).select(fields.alias("line")).select("line.*")
+        lines = spark.read.text(path)
+    schema = ", ".join(f"{c} string" for c in RAW_INCIDENT_FIELDS)
+    fields = F.from_csv("value", schema, CSV_OPTIONS | {"multiLine": "true"})
+    df = lines.select(fields.alias("line")).select("line.*")
     return df.withColumn("unuse", F.coalesce(F.col("unuse"), F.lit("")))

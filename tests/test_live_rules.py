@@ -11,6 +11,7 @@ from skyblotter.functions.dates import date_from_digit_strings
 from skyblotter.functions.messages import INCIDENT, decode_messages
 from skyblotter.operators.live import assign_weather, possible_resends, version_ranges
 from skyblotter.operators.ordered import last_before
+from skyblotter.operators.quality import date_spelling_profile
 from skyblotter.plans import live_jobs
 from skyblotter.schemas import FLAGS
 from skyblotter.sources.serving import publish_monthly
@@ -51,6 +52,22 @@ def test_resends_within_ten_minutes(spark):
     assert [tuple(r) for r in possible_resends(df).collect()] == [(2, 1)]
 
 
+def test_resends_among_messages_out_of_order(spark):
+    start, rng = dt.datetime(2024, 3, 1), random.Random(2)
+    sent = [(i, rng.choice("xyz"), start + dt.timedelta(seconds=i * 60 + rng.randrange(-2000, 2000))) for i in range(300)]
+    expected = {}
+    for seq, value, at in sent:
+        prior = [s for s, v, t in sent if v == value and s < seq and t >= at - dt.timedelta(seconds=600)]
+        expected |= {seq: max(prior)} if prior else {}
+    df = spark.createDataFrame(sent, "seq long, value string, arrival_ts timestamp_ntz")
+    assert {r.seq: r.prior_seq for r in possible_resends(df).collect()} == expected
+
+
+def test_date_spellings_with_line_breaks(spark):
+    df = spark.createDataFrame([("03/07/2018",), ("03/07/2018\n",), ("03/07/2018 x\ny",), ("03/07/2018 ",)], "happeddate string")
+    assert {r.spelling: r.rows for r in date_spelling_profile(df).collect()} == {"padded": 1, "padded_with_time": 1, "other": 2}
+
+
 def test_only_whole_json_objects_and_plain_digits_are_accepted(spark):
     good = '{"year":"2024","month":"3","day":"15"}'
     texts = [good, f" {good}\n", good + ' {"x":1}', good + "junk{}", good + ",{}", good + "]", f"[{good}]", "nope", "", None,

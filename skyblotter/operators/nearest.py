@@ -6,34 +6,51 @@ from pyspark.sql import functions as F
 from skyblotter.functions.indicators import any_flag
 from skyblotter.schemas import FLAGS
 
-BLOCK = 500  # stations compared in one expression
+# Places are points on a sphere of radius 1, parted into cubes of LARGEST / 2**k. The largest cube
+# holds the whole sphere, the smallest ones are 3 km wide on the earth.
+LARGEST, HALVINGS = 4.0, 13
 
 
 def _in_range(latitude: Column, longitude: Column) -> Column:
     return latitude.between(-90, 90) & longitude.between(-180, 180)
 
 
-def _separation(latitude: float, longitude: float) -> Column:
-    """Grows with the great-circle distance between a fixed place and the row's (the haversine of their angle)."""
-    north, east = (F.sin(F.radians(F.col(c) - F.lit(x)) / 2) for c, x in (("latitude", latitude), ("longitude", longitude)))
-    return north * north + F.cos(F.radians("latitude")) * F.cos(F.radians(F.lit(latitude))) * east * east
+def _cubes(rows: DataFrame, times: int = 1) -> DataFrame:
+    """Each row with every ``k`` and the cube (``x``, ``y``, ``z``) of so many times its size that the place lies in."""
+    north, east = F.radians("latitude"), F.radians("longitude")
+    point = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    size = F.lit(times * LARGEST) / F.pow(F.lit(2.0), F.col("k"))
+    every = rows.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(HALVINGS))))
+    return every.withColumns({name: F.floor((c + 1) / size) for name, c in point.items()})
+
+
+def _separation() -> Column:
+    """Grows with the great-circle distance of a place and a station (the haversine of their angle)."""
+    north, east = (F.sin(F.radians(F.col(c) - F.col(f"station_{c}")) / 2) for c in ("latitude", "longitude"))
+    return north * north + F.cos(F.radians("latitude")) * F.cos(F.radians("station_latitude")) * east * east
 
 
 def nearest_station(places: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``station_code``, the station closest to each row's ``latitude`` and ``longitude``.
 
     Among equally close stations, the smallest code wins. Stations without valid coordinates
-    are left out; without any station there are no rows. The stations become constants of the
-    query, in blocks, so each place meets them where it is and nothing is shuffled.
+    are left out; without any station there are no rows.
+
+    The smallest cube around a place that has a station bounds how far the nearest one can be. It
+    then lies in a cube of double size around the place, or in one beside it, so only the
+    stations there are compared.
     """
-    known = stations.where(_in_range(F.col("latitude"), F.col("longitude"))).select("code", "latitude", "longitude")
-    rows = sorted(tuple(r) for r in known.distinct().toLocalIterator())
-    closest = F.lit(None).cast("struct<separation:double,code:string>")
-    found = places.withColumn("_closest", closest)
-    for at in range(0, len(rows), BLOCK):
-        block = [F.struct(_separation(a, b).alias("separation"), F.lit(code).alias("code")) for code, a, b in rows[at : at + BLOCK]]
-        found = found.withColumn("_closest", F.array_min(F.array("_closest", *block)))
-    return found.where("_closest is not null").withColumn("station_code", F.col("_closest.code")).drop("_closest")
+    known = stations.where(_in_range(F.col("latitude"), F.col("longitude"))).select("code", "latitude", "longitude").distinct()
+    points, cube = places.select("latitude", "longitude").distinct(), ["k", "x", "y", "z"]
+    smallest = _cubes(points).join(_cubes(known).select(cube).distinct(), cube).groupBy("latitude", "longitude").agg(F.max("k").alias("own"))
+    doubled = _cubes(smallest, 2).where("k = own")
+    around = _cubes(known, 2)
+    for axis in ("x", "y", "z"):
+        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + d for d in (-1, 0, 1)])))
+    around = around.withColumnsRenamed({"latitude": "station_latitude", "longitude": "station_longitude"})
+    closest = doubled.join(around, cube).groupBy("latitude", "longitude").agg(
+        F.min(F.struct(_separation().alias("separation"), "code")).alias("closest"))
+    return places.join(closest, ["latitude", "longitude"]).withColumn("station_code", F.col("closest.code")).drop("closest")
 
 
 def nearest_station_monthly_counts(cleaned: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:

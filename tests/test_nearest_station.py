@@ -1,6 +1,7 @@
 """Counts under the nearest station's weather against a brute-force version."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -23,8 +24,7 @@ def in_range(place):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_monthly_counts_of_nearest_stations(spark, scale, monkeypatch):
-    monkeypatch.setattr(nearest, "BLOCK", 7)
+def test_monthly_counts_of_nearest_stations(spark, scale):
     folder = data_dir(scale)
     con = duck_for(folder)
     stations = [(c, (a, b)) for c, a, b in con.execute("SELECT code, latitude, longitude FROM stations").fetchall() if in_range((a, b))]
@@ -55,3 +55,22 @@ def test_ties_and_missing_stations(spark):
     got = {r.latitude: r.station_code for r in nearest.nearest_station(places, stations).collect()}
     assert got == {0.0: "a", 10.0: "B"}
     assert nearest.nearest_station(places, stations.where("latitude is null")).collect() == []
+
+
+def test_many_stations_all_over_the_world(spark):
+    """Crowded and lonely stations, the poles and the date line, on places made up for the test."""
+    rng = random.Random(6)
+
+    def anywhere():
+        return math.degrees(math.asin(rng.uniform(-1, 1))), rng.uniform(-180, 180)
+
+    stations = [anywhere() for _ in range(300)] + [(41.9 + rng.gauss(0, 0.2), -87.6 + rng.gauss(0, 0.2)) for _ in range(300)]
+    stations += [(90.0, 0.0), (-89.9, 10.0), (0.0, 180.0), (0.5, -179.9)]
+    places = [anywhere() for _ in range(300)] + [(41.9 + rng.gauss(0, 0.3), -87.6 + rng.gauss(0, 0.3)) for _ in range(300)]
+    places += [(90.0, 50.0), (-90.0, 0.0), (0.2, 179.99), (0.2, -180.0)]
+    names = spark.createDataFrame([(f"{i:05}", a, b) for i, (a, b) in enumerate(stations)], "code string, latitude double, longitude double")
+    rows = nearest.nearest_station(spark.createDataFrame(places, "latitude double, longitude double"), names).collect()
+    assert len(rows) == len(places)
+    for r in rows:
+        at = r.latitude, r.longitude
+        assert angle(at, stations[int(r.station_code)]) <= min(angle(at, s) for s in stations) + 1e-12

@@ -298,3 +298,40 @@ SELECT row_key, CAST(substr(row_key, 1, 4) AS INT) AS years, CAST(substr(row_key
                 THEN CAST(('0x' || hex(value))::UBIGINT AS BIGINT) END) END AS {n}"""
     for n in _MONTH_COUNTERS
 ) + "\nFROM c GROUP BY row_key"
+
+_FLAG_PLACES = list(enumerate(("fog", "rain", "snow", "hail", "thunder", "tornado"), 1))
+
+OBSERVED_DAILY_HISTORY_SQL = """
+WITH o AS (
+  SELECT *, regexp_full_match(coalesce(indicators, ''), '[01]{6}') AS told FROM weather_observations
+  QUALIFY row_number() OVER (PARTITION BY station, observed_at ORDER BY obs_id DESC) = 1
+)
+SELECT station, year(observed_at) AS year, month(observed_at) AS month, day(observed_at) AS day,
+  avg(nullif(temperature, 9999.9)) AS meantemperature, avg(nullif(visibility, 999.9)) AS meanvisibility,
+  avg(nullif(windspeed, 999.9)) AS meanwindspeed,
+""" + ",\n".join(f"  bool_or(CASE WHEN told THEN indicators[{i}] = '1' END) AS {f}" for i, f in _FLAG_PLACES) + """
+FROM o GROUP BY 1, 2, 3, 4"""
+
+INCIDENT_RATES_BY_OBSERVED_WEATHER_SQL = """
+WITH r AS (
+  SELECT observed_at, indicators FROM weather_observations
+  WHERE station IN (SELECT code FROM stations WHERE name = 'ORD') AND regexp_full_match(indicators, '[01]{6}')
+  QUALIFY row_number() OVER (PARTITION BY observed_at ORDER BY obs_id DESC) = 1
+), held AS (
+  SELECT *, least(observed_at + INTERVAL 3 HOUR,
+                  coalesce(lead(observed_at) OVER (ORDER BY observed_at), TIMESTAMP '9999-01-01')) AS until FROM r
+), i AS (
+  SELECT try_strptime(ltrim(happeddate, ' '), '%m/%d/%Y %I:%M:%S %p') AS at, count(*) AS n FROM crime_raw
+  WHERE regexp_full_match(happeddate, ' *[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M') GROUP BY 1
+), counted AS (
+  SELECT observed_at, sum(n) AS n FROM i ASOF JOIN held h ON i.at >= h.observed_at WHERE i.at < h.until GROUP BY 1
+), seen AS (
+""" + " UNION ALL ".join(
+    f"SELECT *, '{f}' AS condition FROM held WHERE {test}"
+    for f, test in [("clear", "indicators = '000000'"), *((f, f"indicators[{i}] = '1'") for i, f in _FLAG_PLACES)]
+) + """
+)
+SELECT year(observed_at) AS years, month(observed_at) AS months, condition,
+  sum(epoch_us(until) - epoch_us(observed_at)) / 3.6e9 AS hours, CAST(coalesce(sum(n), 0) AS BIGINT) AS incidents,
+  coalesce(sum(n), 0) / (sum(epoch_us(until) - epoch_us(observed_at)) / 3.6e9) AS rate
+FROM seen LEFT JOIN counted USING (observed_at) GROUP BY 1, 2, 3"""

@@ -44,5 +44,8 @@ class Inputs:
     def store_cells(self) -> DataFrame:
         return self._read("store_cells", S.STORE_CELL_SCHEMA)
 
+    def weather_observations(self) -> DataFrame:
+        return self._read("weather_observations", S.OBSERVATION_SCHEMA)
+
     def table(self, name: str) -> DataFrame:
         return self._read(name)

@@ -13,7 +13,7 @@ from skyblotter.operators import analytics as A
 from skyblotter.operators import quality as Q
 from skyblotter.sources import cells as C
 from skyblotter.functions.dates import normalize_date
-from skyblotter.operators import effects, nearest
+from skyblotter.operators import effects, nearest, observations
 from skyblotter.operators.enrich import date_parts, incidents_with_weather, join_daily_weather
 from skyblotter.operators.ingest import clean_incidents, tag_site
 from skyblotter.operators.register import latest_lines
@@ -23,7 +23,7 @@ from skyblotter.plans.batch import (
 )
 from skyblotter.plans.batch import to_serving_rows
 from skyblotter.plans.inputs import Inputs
-from skyblotter.schemas import COUNTERS
+from skyblotter.schemas import COUNTERS, DEFAULT_SITE
 from skyblotter.session import checkpointed, job_root
 from skyblotter.sources.serving import publish_monthly
 from skyblotter.sources.tables import overwrite_table
@@ -312,3 +312,16 @@ def station_history_coverage_by_site(spark: SparkSession, source_dir: str) -> Da
     counts = dates.join(covered, ["site", "date"], "left").groupBy("site").agg(
         F.count("*").alias("incident_dates"), F.count("covered").alias("covered_dates"))
     return counts.withColumn("coverage", F.col("covered_dates") / F.col("incident_dates"))
+
+
+def observed_daily_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily weather history made from single observations, stored as a table for the weather join."""
+    path = f"{job_root(spark, 'observed_daily_history', source_dir)}/history"
+    return overwrite_table(observations.daily_history(Inputs(spark, source_dir).weather_observations()), path, "parquet")
+
+
+def incident_rates_by_observed_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per hour of each condition observed at the site when they happened."""
+    i = Inputs(spark, source_dir)
+    site = i.stations().where(F.col("name") == DEFAULT_SITE).select(F.col("code").alias("station"))
+    return observations.incident_rates(i.crime_raw(), i.weather_observations().join(site, "station", "left_semi"))

@@ -83,6 +83,17 @@ STORE_CELL_SCHEMA = T.StructType([
     T.StructField("version_ts", T.TimestampNTZType()),
 ])
 
+# Station observations as they are received, in the station's local time.
+OBSERVATION_SCHEMA = T.StructType([
+    T.StructField("obs_id", T.LongType()),
+    T.StructField("station", T.StringType()),
+    T.StructField("observed_at", T.TimestampNTZType()),
+    T.StructField("temperature", T.DoubleType()),
+    T.StructField("visibility", T.DoubleType()),
+    T.StructField("windspeed", T.DoubleType()),
+    T.StructField("indicators", T.StringType()),
+])
+
 # The monthly counts table, as written and read back by the batch layer.
 MONTHLY_SCHEMA = T.StructType(
     [T.StructField("years", T.IntegerType()), T.StructField("months", T.IntegerType())]

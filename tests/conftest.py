@@ -28,7 +28,7 @@ def spark():
 
 
 TABLES = ("crime_raw", "stations", "weather_summary", "crime_topic", "weather_topic",
-          "form_posts", "store_cells", "orders", "customer", "nation", "region", "lineitem", "events")
+          "form_posts", "store_cells", "weather_observations", "orders", "customer", "nation", "region", "lineitem", "events")
 
 
 def duck_for(folder: str):

@@ -35,6 +35,8 @@ CASES = [
     (J.date_spelling_profile, X.DATE_SPELLING_PROFILE_SQL),
     (J.ingest_funnel_counts, X.INGEST_FUNNEL_COUNTS_SQL),
     (J.import_month_cells, X.IMPORT_MONTH_CELLS_SQL),
+    (J.observed_daily_history, X.OBSERVED_DAILY_HISTORY_SQL),
+    (J.incident_rates_by_observed_weather, X.INCIDENT_RATES_BY_OBSERVED_WEATHER_SQL),
 ]
 
 

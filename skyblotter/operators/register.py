@@ -17,6 +17,12 @@ def update_order(text: str) -> Column:
     return F.when(t.rlike(UPDATE_TIME), F.concat(day, F.substring(t, 21, 2), hour, F.substring(t, 14, 6)))
 
 
+def line_version() -> Column:
+    """Sorts an incident's lines: by update time, then by how many fields are given, then by the fields in order."""
+    filled = sum(F.col(c).isNotNull().cast("int") for c in RAW_INCIDENT_FIELDS)
+    return F.struct(update_order("updatedate").alias("updated"), filled.alias("filled"), *RAW_INCIDENT_FIELDS)
+
+
 def latest_lines(lines: DataFrame, register: DataFrame = None) -> DataFrame:
     """One whole line per incident id, and how many there were (``lines``).
 
@@ -28,9 +34,7 @@ def latest_lines(lines: DataFrame, register: DataFrame = None) -> DataFrame:
     rows = lines.select(*RAW_INCIDENT_FIELDS, F.lit(1).cast("long").alias("lines"))
     if register is not None:
         rows = rows.unionByName(register)
-    filled = sum(F.col(c).isNotNull().cast("int") for c in RAW_INCIDENT_FIELDS)
-    newest = F.max(F.struct(update_order("updatedate").alias("updated"), filled.alias("filled"), *RAW_INCIDENT_FIELDS))
     return (
-        rows.where(~F.col("id").isin("", "ID")).groupBy("id").agg(newest.alias("newest"), F.sum("lines").alias("lines"))
+        rows.where(~F.col("id").isin("", "ID")).groupBy("id").agg(F.max(line_version()).alias("newest"), F.sum("lines").alias("lines"))
         .select(*[f"newest.{c}" for c in RAW_INCIDENT_FIELDS], "lines")
     )

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from skyblotter.operators.summary import monthly_condition_counts
 from skyblotter.plans.inputs import Inputs
 from skyblotter.schemas import COUNTERS, MONTHLY_SCHEMA, RAW_INCIDENT_SCHEMA
 from skyblotter.session import job_root
+from skyblotter.sources.tables import read_or_empty
 
 
 def listed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -45,13 +45,7 @@ class FileCounts:
         return f"{self.root.rsplit('/', 1)[1]}/{_digest(self.files)}"
 
     def _stored(self, table: str, schema: str) -> DataFrame:
-        schema = f"{schema}, files string"
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
-        except AnalysisException as problem:
-            if problem.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, f"{self.root}/{table}", f"{schema}, files string")
 
     def _groups(self) -> DataFrame:
         """Counted files whose whole group is still there: ``files`` (the group) and ``version``."""

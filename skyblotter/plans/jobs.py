@@ -27,6 +27,7 @@ from skyblotter.schemas import COUNTERS, DEFAULT_SITE
 from skyblotter.session import checkpointed, job_root
 from skyblotter.sources.serving import publish_monthly
 from skyblotter.sources.tables import overwrite_table
+from skyblotter.streaming.register import IncidentRegister, monthly_register_counters
 
 
 def _tables(spark, job, source_dir) -> BatchTables:
@@ -325,3 +326,12 @@ def incident_rates_by_observed_weather(spark: SparkSession, source_dir: str) ->
     i = Inputs(spark, source_dir)
     site = i.stations().where(F.col("name") == DEFAULT_SITE).select(F.col("code").alias("station"))
     return observations.incident_rates(i.crime_raw(), i.weather_observations().join(site, "station", "left_semi"))
+
+
+def stream_register_counters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly condition counts of distinct incidents, after taking in the incident files that are new."""
+    i = Inputs(spark, source_dir)
+    register = IncidentRegister(spark, job_root(spark, "stream_register_counters", source_dir))
+    register.run_available(i.stream_path("crime_raw"))
+    site = i.stations().where(F.col("name") == DEFAULT_SITE).select(F.col("code").alias("station"))
+    return monthly_register_counters(register.incidents_by_date(), i.weather_summary().join(site, "station", "left_semi"))

@@ -1,5 +1,6 @@
 """Stage tables: typed reads and rerunnable overwrites."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -14,6 +15,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType = None, fmt:
     return reader.load(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table, or no rows as long as nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_raw_incidents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw incident lines already split into the 23 text fields."""
     return read_table(spark, path, RAW_INCIDENT_SCHEMA, fmt)

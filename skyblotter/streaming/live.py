@@ -24,7 +24,6 @@ batch with the odd number after the last one.
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +35,7 @@ from skyblotter.operators.live import (
 )
 from skyblotter.operators.ordered import width_for
 from skyblotter.schemas import COUNTERS, FLAGS, MONTHLY_SCHEMA, TOPIC_SCHEMA
+from skyblotter.sources.tables import read_or_empty
 from skyblotter.sources.topics import read_topic_stream
 
 _BOOL = T.BooleanType()
@@ -206,12 +206,7 @@ class LiveLayer:
 
     # -- results -----------------------------------------------------------------------
     def _all(self, folder: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(_with_batch(schema)).parquet(folder)
-        except AnalysisException as problem:
-            if problem.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], _with_batch(schema))  # nothing was written yet
+        return read_or_empty(self.spark, folder, _with_batch(schema))
 
     def _complete(self, folder: str, schema: T.StructType) -> DataFrame:
         return self._all(folder, schema).join(self._all(self.tables.done, DONE_SCHEMA), "batch_id", "left_semi").select(

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyblotter.functions.dates import month_key
 from skyblotter.operators.summary import merge_counters
 from skyblotter.schemas import COUNTERS, SERVING_SCHEMA
+from skyblotter.sources.tables import read_or_empty
 from skyblotter.streaming.live import LiveLayer
 
 MANIFEST = "version long, through_batch long, path string, source string"
@@ -31,12 +31,7 @@ class ServedCounters:
 
     def current(self) -> Row | None:
         """The newest row of the manifest, or None before the first base."""
-        try:
-            rows = self.spark.read.schema(MANIFEST).parquet(f"{self.root}/manifest")
-        except AnalysisException as problem:
-            if problem.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        rows = read_or_empty(self.spark, f"{self.root}/manifest", MANIFEST)
         newest = rows.agg(F.max(F.struct(*rows.columns)).alias("newest")).first()
         return newest["newest"]
 

@@ -21,6 +21,7 @@ from skyblotter.llm.hashing import text_bytes, text_slices
 Q = 12
 EDIT_SHARE = 0.06
 BLOCK_BYTES = 4 << 20
+PLACES = 1 << 20  # pairs of equal q-grams that are looked at together
 MATCH = "doc_id long, item_id long, first_byte long, last_byte long, edits int"
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -67,6 +68,16 @@ def banded_alignment(item: np.ndarray, text: np.ndarray, low: int, high: int, an
     return int(cost[best]), int(diagonal[best]) + len(item)
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of ``keys`` with the sum of their counts."""
+    if not len(keys):
+        return keys, counts
+    order = np.lexsort(keys.T)
+    keys = keys[order]
+    new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)]))
+    return keys[new], np.add.reduceat(counts[order], new)
+
+
 class ItemIndex:
     """The q-grams of a block of benchmark items."""
 
@@ -84,6 +95,22 @@ class ItemIndex:
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[grams >> np.uint64(64 - FILTER_BITS)] = True
 
+    def _counted(self, at: np.ndarray, first: np.ndarray, n: np.ndarray, text_at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """How many q-grams text, item and band share, given places in the texts and their ``n`` entries from ``first`` on.
+
+        Any edits + 1 neighbouring diagonals lie within one of the overlapping bands of the two rows.
+        """
+        entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        at, item = np.repeat(at, n), self.item[entry]
+        text = np.searchsorted(text_at, at, "right") - 1
+        inside = at + Q <= text_at[text + 1]
+        at, item, text, entry = at[inside], item[inside], text[inside], entry[inside]
+        diagonal = at - self.place[entry] + int(self.sizes.max())
+        width = self.edits[item] + 1
+        for half in (0, 1):
+            keys = np.stack([text, item, (diagonal + half * width) // (2 * width)], 1)
+            yield _summed(keys, np.ones(len(keys), np.int64))
+
     def matches(self, data: np.ndarray, text_at: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Text, item, first and last byte in the text, and edits, for each item in each text."""
         data = LOWER[data]
@@ -92,23 +119,15 @@ class ItemIndex:
         first, last = (np.searchsorted(self.grams, hashes[at], side) for side in ("left", "right"))
         found = last > first
         at, first, n = at[found], first[found], (last - first)[found]
-        entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        at, item = np.repeat(at, n), self.item[entry]
-        text = np.searchsorted(text_at, at, "right") - 1
-        inside = at + Q <= text_at[text + 1]
-        at, item, text, entry = at[inside], item[inside], text[inside], entry[inside]
-        diagonal = at - self.place[entry] + int(self.sizes.max())
-        width = self.edits[item] + 1
+        shared = ([], [])  # regions and their shared q-grams, for each of two rows of bands
+        parts = np.cumsum(n) // PLACES
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(parts)) + 1):  # a repetitive text has very many
+            for found, counted in zip(shared, self._counted(at[part], first[part], n[part], text_at)):
+                found.append(counted)
         regions = set()
-        for half in (0, 1):  # any edits + 1 neighbouring diagonals lie within one of the overlapping bands
-            band = (diagonal + half * width) // (2 * width)
-            keys = np.stack([text, item, band], 1)
-            order = np.lexsort(keys.T)
-            keys = keys[order]
-            new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)])) if len(keys) else np.empty(0, int)
-            counts = np.diff(np.append(new, len(keys)))
-            enough = counts >= self.needed[keys[new, 1]]
-            for t, i, b in keys[new[enough]].tolist():
+        for half, found in enumerate(shared):
+            keys, counts = _summed(*(np.concatenate(x) for x in zip(*found)))
+            for t, i, b in keys[counts >= self.needed[keys[:, 1]]].tolist():
                 regions.add((t, i, (2 * b - half) * int(self.edits[i] + 1) - int(self.sizes.max())))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for t, i, low in sorted(regions):

@@ -27,7 +27,6 @@ LENGTH = 512
 SHARD = 16_384
 KEY = 20240601
 ROUNDS = 6
-CODEC = "zstd"  # ids are compressed on their way to the files
 COUNT = pa.schema([("part", pa.int32()), ("pieces", pa.int64())])
 PLACE = "doc_id long, piece int, length int, slot long, shard long, path string"
 
@@ -51,15 +50,20 @@ def shuffled_slots(numbers: np.ndarray, total: int, key: int = KEY) -> np.ndarra
     return out.astype(np.int64)
 
 
-def _packed(ids: np.ndarray) -> pa.Array:
-    """Each row of 16-bit ids compressed: first all their low bytes, then all high ones, which packs better."""
-    halves = ids.view(np.uint8).reshape(*ids.shape, 2).transpose(0, 2, 1).copy()
-    return pa.array([pa.compress(own, CODEC, asbytes=True) for own in halves], pa.binary())
+def _trimmed(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each row of 16-bit ids without its filling."""
+    ends = np.concatenate([[0], np.cumsum(2 * sizes)]).astype(np.int32)
+    own = ids[np.arange(ids.shape[1]) < sizes[:, None]]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(own)])
 
 
-def _unpacked(packed: pa.Array, length: int) -> bytes:
-    halves = b"".join(pa.decompress(x, 2 * length, CODEC, asbytes=True) for x in packed.to_pylist())
-    return np.frombuffer(halves, np.uint8).reshape(-1, 2, length).transpose(0, 2, 1).tobytes()
+def _filled(rows: pa.Array, length: int, end_id: int) -> bytes:
+    """The rows one after another, each filled up to the full length."""
+    ends = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset : rows.offset + len(rows) + 1]
+    own = np.frombuffer(rows.buffers()[2], np.uint8)[ends[0] : ends[-1]].view("<u2")
+    ids = np.full((len(rows), length), end_id, "<u2")
+    ids[np.arange(length) < np.diff(ends)[:, None] // 2] = own
+    return ids.tobytes()
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -77,7 +81,7 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
     numbers. Returns ``doc_id``, ``piece``, ``length`` (without filling), ``slot``, ``shard`` and
     ``path``.
 
-    The documents are read twice, first to count their sequences. So ``docs`` has to be a stored
+    A vocabulary with ids beyond 16 bits is refused. The documents are read twice, first to count their sequences. So ``docs`` has to be a stored
     table, whose parts stay the same; if one has changed, the job fails.
     """
 
@@ -98,6 +102,8 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
         number, until = numbers.get(TaskContext.get().partitionId(), (0, 0))
         for batch in text_slices(batches):
             tokens, text_at = encoder.encode(batch.column("text"))
+            if len(tokens) and tokens.max() > 0xFFFF:
+                raise ValueError("The vocabulary has ids that don't fit in 16 bits")
             sizes = np.diff(text_at)
             pieces = sizes // length + 1
             n, begin = int(pieces.sum()), np.cumsum(pieces) - pieces
@@ -106,10 +112,10 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
             piece = np.arange(n) - np.repeat(begin, pieces)
             slots = shuffled_slots(number + np.arange(n), total, key)
             number += n
+            given = np.minimum(length, np.repeat(sizes + 1, pieces) - piece * length)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.repeat(batch.column("doc_id").to_numpy(), pieces)), pa.array(piece.astype(np.int32)),
-                pa.array(np.minimum(length, np.repeat(sizes + 1, pieces) - piece * length).astype(np.int32)),
-                pa.array(slots), pa.array(slots // shard), _packed(ids.reshape(n, length)),
+                pa.array(given.astype(np.int32)), pa.array(slots), pa.array(slots // shard), _trimmed(ids.reshape(n, length), given),
             ], names=["doc_id", "piece", "length", "slot", "shard", "ids"])
         if number != until:
             raise ValueError("The documents changed while they were read")
@@ -130,7 +136,7 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
                     path = f"{root}/shard-{now:08d}-{TaskContext.get().taskAttemptId()}.bin"
                     out = store.open_output_stream(path)
                 rows = batch.slice(a, b - a)
-                out.write(_unpacked(rows.column("ids"), length))
+                out.write(_filled(rows.column("ids"), length, end_id))
                 yield pa.RecordBatch.from_arrays(
                     [*[rows.column(c) for c in ("doc_id", "piece", "length", "slot", "shard")], pa.array([path] * (b - a))],
                     names=["doc_id", "piece", "length", "slot", "shard", "path"])

@@ -11,25 +11,42 @@ from skyblotter.schemas import FLAGS
 LARGEST, HALVINGS = 4.0, 13
 
 
-def _in_range(latitude: Column, longitude: Column) -> Column:
+def in_range(latitude: Column, longitude: Column) -> Column:
+    """Whether the coordinates are those of a place."""
     return latitude.between(-90, 90) & longitude.between(-180, 180)
 
 
-def _cubes(rows: DataFrame, times: int = 1) -> DataFrame:
-    """Each row with every ``k`` and the cube (``x``, ``y``, ``z``) of so many times its size that the place lies in."""
+def cube(size: Column) -> dict[str, Column]:
+    """``x``, ``y`` and ``z`` of the cube of this size that a row's place lies in."""
     north, east = F.radians("latitude"), F.radians("longitude")
     point = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
-    size = F.lit(times * LARGEST) / F.pow(F.lit(2.0), F.col("k"))
+    return {name: F.floor((c + 1) / size) for name, c in point.items()}
+
+
+def cubes_beside(cubes: DataFrame) -> DataFrame:
+    """Each row once for its own cube and once for each of the 26 that touch it."""
+    for axis in ("x", "y", "z"):
+        cubes = cubes.withColumn(axis, F.explode(F.array(*[F.col(axis) + d for d in (-1, 0, 1)])))
+    return cubes
+
+
+def _cubes(rows: DataFrame, times: int = 1) -> DataFrame:
+    """Each row with every ``k`` and the cube (``x``, ``y``, ``z``) of so many times its size that the place lies in."""
     every = rows.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(HALVINGS))))
-    return every.withColumns({name: F.floor((c + 1) / size) for name, c in point.items()})
+    return every.withColumns(cube(F.lit(times * LARGEST) / F.pow(F.lit(2.0), F.col("k"))))
 
 
-def _separation() -> Column:
+def separation() -> Column:
     """Grows with the great-circle distance of a place and a station (the haversine of their angle)."""
     north, east = (F.sin(F.radians(F.col(c) - F.col(f"station_{c}")) / 2) for c in ("latitude", "longitude"))
     return north * north + F.cos(F.radians("latitude")) * F.cos(F.radians("station_latitude")) * east * east
 
 
+def located(stations: DataFrame) -> DataFrame:
+    """Each position of each station code, as far as it is valid."""
+    return stations.where(in_range(F.col("latitude"), F.col("longitude"))).select("code", "latitude", "longitude").distinct()
+
+
 def nearest_station(places: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``station_code``, the station closest to each row's ``latitude`` and ``longitude``.
 
@@ -40,16 +57,13 @@ def nearest_station(places: DataFrame, stations: DataFrame) -> DataFrame:
     then lies in a cube of double size around the place, or in one beside it, so only the
     stations there are compared.
     """
-    known = stations.where(_in_range(F.col("latitude"), F.col("longitude"))).select("code", "latitude", "longitude").distinct()
-    points, cube = places.select("latitude", "longitude").distinct(), ["k", "x", "y", "z"]
-    smallest = _cubes(points).join(_cubes(known).select(cube).distinct(), cube).groupBy("latitude", "longitude").agg(F.max("k").alias("own"))
+    known = located(stations)
+    points, keys = places.select("latitude", "longitude").distinct(), ["k", "x", "y", "z"]
+    smallest = _cubes(points).join(_cubes(known).select(keys).distinct(), keys).groupBy("latitude", "longitude").agg(F.max("k").alias("own"))
     doubled = _cubes(smallest, 2).where("k = own")
-    around = _cubes(known, 2)
-    for axis in ("x", "y", "z"):
-        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + d for d in (-1, 0, 1)])))
-    around = around.withColumnsRenamed({"latitude": "station_latitude", "longitude": "station_longitude"})
-    closest = doubled.join(around, cube).groupBy("latitude", "longitude").agg(
-        F.min(F.struct(_separation().alias("separation"), "code")).alias("closest"))
+    around = cubes_beside(_cubes(known, 2)).withColumnsRenamed({"latitude": "station_latitude", "longitude": "station_longitude"})
+    closest = doubled.join(around, keys).groupBy("latitude", "longitude").agg(
+        F.min(F.struct(separation().alias("separation"), "code")).alias("closest"))
     return places.join(closest, ["latitude", "longitude"]).withColumn("station_code", F.col("closest.code")).drop("closest")
 
 
@@ -65,7 +79,7 @@ def nearest_station_monthly_counts(cleaned: DataFrame, stations: DataFrame, weat
     number = {c: F.when(F.col(c).rlike(decimal), F.col(c).try_cast("double")).alias(c) for c in ("latitude", "longitude")}
     places = (
         cleaned.where("new_happeddate is not null").select("new_happeddate", *number.values())
-        .where(_in_range(F.col("latitude"), F.col("longitude")))
+        .where(in_range(F.col("latitude"), F.col("longitude")))
         .groupBy("new_happeddate", "latitude", "longitude").agg(F.count("*").alias("n"))
     )
     daily = nearest_station(places, stations).groupBy("station_code", "new_happeddate").agg(F.sum("n").alias("n"))

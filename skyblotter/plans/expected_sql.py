@@ -5,6 +5,8 @@ Written for DuckDB over the input tables registered as views under their table n
 statement; the shared ``WITH`` chain states the cleaning and join rules once.
 """
 
+from skyblotter.schemas import RAW_INCIDENT_FIELDS
+
 _SMALLINT = (
     "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+([.][0-9]*)?') "
     "THEN try_cast(regexp_extract({c}, '^([+-]?[0-9]+)', 1) AS SMALLINT) END"
@@ -335,3 +337,55 @@ SELECT year(observed_at) AS years, month(observed_at) AS months, condition,
   sum(epoch_us(until) - epoch_us(observed_at)) / 3.6e9 AS hours, CAST(coalesce(sum(n), 0) AS BIGINT) AS incidents,
   coalesce(sum(n), 0) / (sum(epoch_us(until) - epoch_us(observed_at)) / 3.6e9) AS rate
 FROM seen LEFT JOIN counted USING (observed_at) GROUP BY 1, 2, 3"""
+
+FILL_WEATHER_GAPS_SQL = f"""
+WITH w AS (
+  SELECT *, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date FROM weather_summary WHERE date IS NOT NULL
+), known AS (
+  SELECT station, date, avg(meantemperature) AS meantemperature, avg(nullif(meanvisibility, 999.9)) AS meanvisibility,
+    avg(meanwindspeed) AS meanwindspeed, {", ".join(f"coalesce(bool_or({f}), false) AS {f}" for _, f in _FLAG_PLACES)}
+  FROM w GROUP BY 1, 2 HAVING count(coalesce({", ".join(f for _, f in _FLAG_PLACES)})) > 0
+), calendar AS (
+  SELECT station, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM w GROUP BY station
+), placed AS (
+  SELECT code, latitude, longitude FROM stations WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+), apart AS (
+  SELECT a.code AS station, b.code AS source,
+    min(pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2)) AS distance
+  FROM placed a, placed b WHERE a.code <> b.code GROUP BY 1, 2
+), chosen AS (
+  SELECT station, date, station AS source FROM known
+  UNION ALL
+  SELECT g.station, g.date, (min((a.distance, a.source)) FILTER (k.date IS NOT NULL))[2]
+  FROM (SELECT * FROM calendar ANTI JOIN known USING (station, date)) g
+  LEFT JOIN apart a ON a.station = g.station LEFT JOIN known k ON k.station = a.source AND k.date = g.date
+  GROUP BY 1, 2
+)
+SELECT c.station, year(c.date) AS year, month(c.date) AS month, day(c.date) AS day,
+  k.* EXCLUDE (station, date), c.source AS source_station
+FROM chosen c LEFT JOIN known k ON k.station = c.source AND k.date = c.date"""
+
+NEAR_REPEAT_RISK_SQL = f"""
+WITH newest AS (
+  SELECT * FROM crime_raw WHERE id NOT IN ('', 'ID')
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+    CASE WHEN regexp_full_match(updatedate, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M')
+         THEN try_strptime(updatedate, '%m/%d/%Y %I:%M:%S %p') END DESC NULLS LAST,
+    {" + ".join(f"({c} IS NOT NULL)::INT" for c in RAW_INCIDENT_FIELDS)} DESC,
+    {", ".join(f"{c} DESC NULLS LAST" for c in RAW_INCIDENT_FIELDS)}) = 1
+), i AS (
+  SELECT id, primarytype, CAST(xcoordinate AS INT) AS x, CAST(ycoordinate AS INT) AS y,
+    CAST(try_strptime(regexp_extract(happeddate, '^ *([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}})', 1), '%m/%d/%Y') AS DATE) AS date
+  FROM newest WHERE regexp_full_match(xcoordinate, '[0-9]{{1,7}}') AND regexp_full_match(ycoordinate, '[0-9]{{1,7}}') AND date IS NOT NULL
+), s AS (
+  SELECT * FROM i WHERE date <= (SELECT max(date) FROM i) - 56
+), followed AS (
+  SELECT DISTINCT s.id, s.primarytype, (f.date - s.date + 6) // 7 AS week
+  FROM s JOIN i f ON f.primarytype IS NOT DISTINCT FROM s.primarytype AND f.date > s.date AND f.date <= s.date + 56
+    AND pow(f.x - s.x, 2) + pow(f.y - s.y, 2) <= 1000000
+)
+SELECT a.primarytype, CAST(a.week AS INT) AS week, a.n AS incidents, count(f.id) AS repeated, count(f.id) / a.n AS share
+FROM (SELECT primarytype, count(*) AS n, unnest(range(1, 9)) AS week FROM s GROUP BY 1) a
+LEFT JOIN followed f ON f.primarytype IS NOT DISTINCT FROM a.primarytype AND f.week = a.week
+GROUP BY a.primarytype, a.week, a.n"""

@@ -13,7 +13,7 @@ from skyblotter.operators import analytics as A
 from skyblotter.operators import quality as Q
 from skyblotter.sources import cells as C
 from skyblotter.functions.dates import normalize_date
-from skyblotter.operators import effects, nearest, observations
+from skyblotter.operators import effects, gaps, nearest, observations, repeats_nearby
 from skyblotter.operators.enrich import date_parts, incidents_with_weather, join_daily_weather
 from skyblotter.operators.ingest import clean_incidents, tag_site
 from skyblotter.operators.register import latest_lines
@@ -321,6 +321,18 @@ def observed_daily_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return overwrite_table(observations.daily_history(Inputs(spark, source_dir).weather_observations()), path, "parquet")
 
 
+def fill_weather_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily weather history with missing days taken from the nearest station, stored as a table for the weather join."""
+    i = Inputs(spark, source_dir)
+    path = f"{job_root(spark, 'fill_weather_gaps', source_dir)}/history"
+    return overwrite_table(gaps.complete_history(i.weather_summary(), i.stations()), path, "parquet")
+
+
+def near_repeat_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely an incident is followed by another of its offence type nearby, for each of the next eight weeks."""
+    return repeats_nearby.near_repeat_risk(latest_lines(Inputs(spark, source_dir).crime_raw()))
+
+
 def incident_rates_by_observed_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incidents per hour of each condition observed at the site when they happened."""
     i = Inputs(spark, source_dir)

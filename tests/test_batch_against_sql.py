@@ -37,6 +37,8 @@ CASES = [
     (J.import_month_cells, X.IMPORT_MONTH_CELLS_SQL),
     (J.observed_daily_history, X.OBSERVED_DAILY_HISTORY_SQL),
     (J.incident_rates_by_observed_weather, X.INCIDENT_RATES_BY_OBSERVED_WEATHER_SQL),
+    (J.fill_weather_gaps, X.FILL_WEATHER_GAPS_SQL),
+    (J.near_repeat_risk, X.NEAR_REPEAT_RISK_SQL),
 ]
 
 

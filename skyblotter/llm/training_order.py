@@ -81,10 +81,11 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
     numbers. Returns ``doc_id``, ``piece``, ``length`` (without filling), ``slot``, ``shard`` and
     ``path``.
 
-    A vocabulary with ids beyond 16 bits is refused. The documents are read twice, first to count their sequences. So ``docs`` has to be a stored
-    table, whose parts stay the same; if one has changed, the job fails.
+    A vocabulary with ids beyond 16 bits is refused. The documents are read twice, first to
+    count their sequences. So ``docs`` has to be a stored table, whose parts stay the same; if
+    one has changed, the job fails. Each task writes a range of neighbouring shards;
+    ``spark.sql.shuffle.partitions`` bounds the number of tasks.
     """
-
     docs = id_and_text(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +145,10 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
             out.close()
 
     dealt = docs.mapInArrow(sequences, "doc_id long, piece int, length int, slot long, shard long, ids binary")
-    return checkpointed(dealt.repartition("shard").sortWithinPartitions("shard", "slot").mapInArrow(write, PLACE))
+    shards = max(1, -(-total // shard))
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = dealt.repartitionById(tasks, F.expr(f"int(shard * {tasks} div {shards})"))
+    return checkpointed(ranges.sortWithinPartitions("shard", "slot").mapInArrow(write, PLACE))
 
 
 def read_slots(files: DataFrame, folder: str, length: int = LENGTH, shard: int = SHARD) -> DataFrame:

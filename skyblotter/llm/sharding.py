@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from skyblotter.session import checkpointed
 
 SHARDS = 8
-MOVABLE_SHARE = 0.01
+TOLERANCE = 0.01
 
 
-def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
     """Shard and slot of every document, from columns ``doc_id`` and ``text``.
 
-    A document's size is its text's UTF-8 bytes plus one; a null text counts as empty. A
-    group of equal texts that a cut would divide goes to the earlier shard as a whole if it
-    holds at most ``MOVABLE_SHARE`` of a shard. Slots count from 0 without gaps. An empty
-    input gives no rows. ``shards`` times the corpus's bytes must stay below 2**63.
+    A document's size is its text's UTF-8 bytes plus one; a null text counts as empty. No shard
+    differs from an equal part of the corpus by more than ``tolerance`` of it and one document.
+    Within that, equal texts stay together: a group of them that a cut would divide goes to the
+    earlier shard as a whole, unless it is larger than the tolerance. With a tolerance of 0,
+    all cuts are exact. Slots count from 0 without gaps. An empty input gives no rows. ``shards`` times the corpus's bytes must stay below 2**63.
     """
     text = F.coalesce("text", F.lit(""))
     sized = docs.where("doc_id is not null").select(
@@ -55,7 +56,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         .agg(F.min("shard").alias("first"), F.max("shard").alias("last"), F.sum("size").alias("group_bytes"),
              F.max("corpus_bytes").alias("all_bytes"))
         .where((F.col("first") < F.col("last"))
-               & (F.col("group_bytes") * shards <= F.col("all_bytes") * F.lit(MOVABLE_SHARE)))
+               & (F.col("group_bytes") * shards <= F.col("all_bytes") * F.lit(tolerance)))
         .select("content", "first")
     )
     placed = cut.join(F.broadcast(divided), "content", "left").withColumn("shard", F.coalesce("first", "shard"))

@@ -239,6 +239,26 @@ def test_shards(spark, folder, texts):
     assert len(rows) == len(texts) and all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+@pytest.mark.parametrize("tolerance", [0.0, 0.05])
+def test_shards_are_balanced_and_keep_copies_together(spark, tolerance):
+    rng = random.Random(8)
+    texts = [None, "", *["x" * rng.randrange(400) for _ in range(900)], *["often " * 20] * 300, *["some " * 4] * 20, "long" * 500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.balanced_shards(docs, 5, tolerance).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    sizes, places = collections.Counter(), collections.defaultdict(set)
+    for r in rows:
+        sizes[r.shard] += r.size
+        places[texts[r.doc_id] or ""].add(r.shard)
+    equal = sum(sizes.values()) / 5
+    assert set(sizes) == set(range(5))
+    assert all(abs(s - equal) <= tolerance * equal + 2001 for s in sizes.values())
+    divided = [t for t, shards in places.items() if len(shards) > 1]
+    assert len(divided) <= 4
+    copies = collections.Counter(t or "" for t in texts)
+    assert all(copies[t] * (len(t) + 1) > tolerance * equal for t in divided)
+
+
 def test_benchmark_items_with_edits(spark, texts):
     item = random_text(40)
     edited = item.replace(" ", "_", 3).translate({low: high for high, low in FOLD.items()})

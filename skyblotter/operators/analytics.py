@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyblotter.functions.casts import is_true_text
 from skyblotter.functions.dates import date_from_parts
 from skyblotter.functions.indicators import any_flag
-from skyblotter.operators.summary import condition_totals
+from skyblotter.operators.summary import condition_totals, incidents_per_row
 from skyblotter.schemas import CONDITIONS, DEFAULT_SITE, FLAGS
 from skyblotter.session import checkpointed
 
@@ -89,7 +89,8 @@ def condition_day_rates(with_weather: DataFrame, weather: DataFrame, stations: D
     days = weather_day_conditions(site_weather(weather, stations, site))
     day_counts = days.agg(*[F.count_if(F.col(c)).alias(c) for c in CONDITIONS])
     day_rows = day_counts.select(_stack([(c, c) for c in CONDITIONS], "condition", "days"))
-    inc = with_weather.agg(*[F.sum(f"{c}_delay").cast("long").alias(c) for c in CONDITIONS])
+    n = incidents_per_row(with_weather)
+    inc = with_weather.agg(*[F.sum(F.col(f"{c}_delay") * n).alias(c) for c in CONDITIONS])
     inc_rows = inc.select(_stack([(c, c) for c in CONDITIONS], "condition", "incidents"))
     joined = day_rows.join(inc_rows, "condition")
     return joined.select(
@@ -103,10 +104,11 @@ def condition_day_rates(with_weather: DataFrame, weather: DataFrame, stations: D
 def temperature_band_counts(with_weather: DataFrame) -> DataFrame:
     """Incidents, rainy and clear incidents per ten-degree band of the day's mean temperature."""
     band = (F.floor(F.col("mean_temperature") / 10) * 10).cast("int").alias("band_low")
+    n = incidents_per_row(with_weather)
     return with_weather.groupBy(band).agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.sum("rain_delay").cast("long").alias("rainy"),
-        F.sum("clear_delay").cast("long").alias("clear"),
+        F.sum(n).alias("incidents"),
+        F.sum(F.col("rain_delay") * n).alias("rainy"),
+        F.sum(F.col("clear_delay") * n).alias("clear"),
     )
 
 

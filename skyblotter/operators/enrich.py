@@ -70,3 +70,14 @@ def join_daily_weather(with_station: DataFrame, weather: DataFrame, stations: Da
 def incidents_with_weather(cleaned: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """Cleaned incidents with their station and that day's weather (35 columns)."""
     return join_daily_weather(join_stations(cleaned, stations), weather, stations)
+
+
+def counts_with_weather(cleaned: DataFrame, stations: DataFrame, weather: DataFrame, *keys: str) -> DataFrame:
+    """Incidents (``n``) per site, date and ``keys``, with their station and that day's weather.
+
+    Counters of whole days need no more than this. Only counts meet the weather, so the
+    incidents aren't shuffled, however large the weather history is.
+    """
+    counts = cleaned.where("new_happeddate is not null").groupBy("cityname", "new_happeddate", *keys).agg(F.count("*").alias("n"))
+    sites = stations.select(F.col("name").alias("cityname"), F.col("code").alias("station_code"))
+    return join_daily_weather(date_parts(counts).join(sites, "cityname"), weather, stations)

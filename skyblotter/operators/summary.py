@@ -1,22 +1,26 @@
 """Additive condition counters and their merges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyblotter.schemas import COUNTERS, FLAGS
 
 
+def incidents_per_row(df: DataFrame) -> Column:
+    """How many incidents a row stands for: its column ``n``, or one if there is no such column."""
+    return F.col("n") if "n" in df.columns else F.lit(1)
+
+
 def condition_totals(df: DataFrame, keys) -> DataFrame:
-    """Per key: row count and the seven indicator sums, in one pass.
+    """Per key: incidents and the seven indicator sums, in one pass.
 
-    Works on any table with the ``<condition>_delay`` indicators; the aggregation is
-    partial before the shuffle, so only one small row per key and task moves.
+    Works on any table with the ``<condition>_delay`` indicators, of single incidents or of
+    counts. The aggregation is partial before the shuffle, so only one small row per key and
+    task moves.
     """
+    n = incidents_per_row(df)
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_crime"),
-        *[F.sum(f"{f}_delay").cast("long").alias(f"{f}_total") for f in FLAGS],
-        F.sum("clear_delay").cast("long").alias("clear_total"),
-    )
+        F.sum(n).alias("total_crime"), *[F.sum(F.col(f"{c}_delay") * n).alias(f"{c}_total") for c in (*FLAGS, "clear")])
 
 
 def monthly_condition_counts(with_weather: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyblotter.operators.enrich import incidents_with_weather
+from skyblotter.operators.enrich import counts_with_weather
 from skyblotter.operators.ingest import clean_incidents
 from skyblotter.operators.summary import monthly_condition_counts
 from skyblotter.plans.inputs import Inputs
@@ -60,7 +60,7 @@ class FileCounts:
         if paths:
             group = f"files={_digest(new)}"
             raw = self.spark.read.schema(RAW_INCIDENT_SCHEMA).parquet(*paths)
-            joined = incidents_with_weather(clean_incidents(raw), self.inputs.stations(), self.inputs.weather_summary())
+            joined = counts_with_weather(clean_incidents(raw), self.inputs.stations(), self.inputs.weather_summary())
             monthly_condition_counts(joined).write.mode("overwrite").parquet(f"{self.root}/counts/{group}")
             new.select("version").coalesce(1).write.mode("overwrite").parquet(f"{self.root}/counted/{group}")
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MONTHLY_SCHEMA)

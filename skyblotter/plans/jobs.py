@@ -14,7 +14,7 @@ from skyblotter.operators import quality as Q
 from skyblotter.sources import cells as C
 from skyblotter.functions.dates import normalize_date
 from skyblotter.operators import effects, gaps, nearest, observations, repeats_nearby
-from skyblotter.operators.enrich import date_parts, incidents_with_weather, join_daily_weather
+from skyblotter.operators.enrich import counts_with_weather, date_parts, incidents_with_weather, join_daily_weather
 from skyblotter.operators.ingest import clean_incidents, tag_site
 from skyblotter.operators.register import latest_lines
 from skyblotter.operators.summary import condition_totals, monthly_condition_counts
@@ -40,6 +40,12 @@ def weather_joined(spark: SparkSession, source_dir: str) -> DataFrame:
     return incidents_with_weather(clean_incidents(i.crime_raw()), i.stations(), i.weather_summary())
 
 
+def weather_counted(spark: SparkSession, source_dir: str, *keys: str) -> DataFrame:
+    """Lazy plan of incidents counted per site, date and ``keys``, joined to the weather."""
+    i = Inputs(spark, source_dir)
+    return counts_with_weather(clean_incidents(i.crime_raw()), i.stations(), i.weather_summary(), *keys)
+
+
 def clean_incident_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned, typed incident stage (written, then read back)."""
     i = Inputs(spark, source_dir)
@@ -64,7 +70,7 @@ def incidents_with_weather_stage(spark: SparkSession, source_dir: str) -> DataFr
 def monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly condition counters, written as the delimited monthly table and read back."""
     t = _tables(spark, "monthly_condition_counts", source_dir)
-    return write_monthly(weather_joined(spark, source_dir), t)
+    return write_monthly(weather_counted(spark, source_dir), t)
 
 
 def batch_rebuild_counters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,22 +82,22 @@ def batch_rebuild_counters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_condition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Condition counters per calendar year."""
-    return condition_totals(weather_joined(spark, source_dir), ["years"])
+    return condition_totals(weather_counted(spark, source_dir), ["years"])
 
 
 def daily_condition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Condition counters per incident date."""
-    return A.daily_condition_counts(weather_joined(spark, source_dir))
+    return A.daily_condition_counts(weather_counted(spark, source_dir))
 
 
 def condition_counts_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Condition counters per offence type (exact text; NULL is its own type)."""
-    return condition_totals(weather_joined(spark, source_dir), ["primarytype"])
+    return condition_totals(weather_counted(spark, source_dir, "primarytype"), ["primarytype"])
 
 
 def condition_counts_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Condition counters per police district and year."""
-    return condition_totals(weather_joined(spark, source_dir), ["district", "years"])
+    return condition_totals(weather_counted(spark, source_dir, "district"), ["district", "years"])
 
 
 def condition_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,12 +108,12 @@ def condition_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def condition_day_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incidents per day of each condition, corrected for how often the weather occurs."""
     i = Inputs(spark, source_dir)
-    return A.condition_day_rates(weather_joined(spark, source_dir), i.weather_summary(), i.stations())
+    return A.condition_day_rates(weather_counted(spark, source_dir), i.weather_summary(), i.stations())
 
 
 def temperature_band_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incident counts per ten-degree band of the day's mean temperature."""
-    return A.temperature_band_counts(weather_joined(spark, source_dir))
+    return A.temperature_band_counts(weather_counted(spark, source_dir))
 
 
 def top_blocks_by_condition(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,17 +123,17 @@ def top_blocks_by_condition(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_condition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Condition counters per ISO weekday."""
-    return A.weekday_condition_counts(weather_joined(spark, source_dir))
+    return A.weekday_condition_counts(weather_counted(spark, source_dir))
 
 
 def month_over_month_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly total and clear share beside the previous calendar month's."""
-    return A.month_over_month_change(monthly_condition_counts(weather_joined(spark, source_dir)))
+    return A.month_over_month_change(monthly_condition_counts(weather_counted(spark, source_dir)))
 
 
 def rolling_30_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trailing 30-day incident count and rainy share per day with incidents."""
-    return A.rolling_30_day_counts(A.daily_condition_counts(weather_joined(spark, source_dir)))
+    return A.rolling_30_day_counts(A.daily_condition_counts(weather_counted(spark, source_dir)))
 
 
 def block_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,7 +154,7 @@ def approx_distinct_blocks_by_month(spark: SparkSession, source_dir: str) -> Dat
 
 def approx_daily_count_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of daily counts per condition."""
-    return A.approx_daily_count_quantiles(A.daily_condition_counts(weather_joined(spark, source_dir)))
+    return A.approx_daily_count_quantiles(A.daily_condition_counts(weather_counted(spark, source_dir)))
 
 
 def heavy_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -230,12 +236,12 @@ def multiplied_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_text_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly counters written as \\x01-delimited text and read back with the typed schema."""
-    return write_monthly(weather_joined(spark, source_dir), _tables(spark, "monthly_text_roundtrip", source_dir))
+    return write_monthly(weather_counted(spark, source_dir), _tables(spark, "monthly_text_roundtrip", source_dir))
 
 
 def export_month_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch monthly counters as key-value cells with 8-byte values."""
-    return C.export_month_cells(monthly_condition_counts(weather_joined(spark, source_dir)))
+    return C.export_month_cells(monthly_condition_counts(weather_counted(spark, source_dir)))
 
 
 def import_month_cells(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,7 +260,7 @@ def publish_monthly_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, "publish_monthly_counters", source_dir)
     stored = C.import_month_cells(i.store_cells()).select(F.col("row_key").alias("yearsmonth"), *COUNTERS)
     publish_monthly(stored, t.serving, replace_all=True)
-    monthly = write_monthly(weather_joined(spark, source_dir), t)
+    monthly = write_monthly(weather_counted(spark, source_dir), t)
     return publish_monthly(to_serving_rows(monthly), t.serving)
 
 
@@ -262,7 +268,7 @@ def store_counter_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store counters against a fresh batch recount, month by month."""
     i = Inputs(spark, source_dir)
     store = C.import_month_cells(i.store_cells())
-    batch = monthly_condition_counts(weather_joined(spark, source_dir))
+    batch = monthly_condition_counts(weather_counted(spark, source_dir))
     s = store.select("years", "months", *[F.col(c).alias(f"s_{c}") for c in COUNTERS])
     b = batch.select("years", "months", *[F.col(c).alias(f"b_{c}") for c in COUNTERS])
     j = s.join(b, ["years", "months"], "full_outer")

@@ -7,7 +7,7 @@ from skyblotter.functions.dates import date_from_parts
 from skyblotter.operators.analytics import daily_condition_counts, site_weather
 from skyblotter.operators.model import day_weather_features, daily_feature_rows, fit_and_predict
 from skyblotter.plans.inputs import Inputs
-from skyblotter.plans.jobs import weather_joined
+from skyblotter.plans.jobs import weather_counted
 from skyblotter.schemas import FLAGS
 from skyblotter.session import job_root
 from skyblotter.sources.tables import overwrite_table
@@ -16,7 +16,7 @@ from skyblotter.sources.tables import overwrite_table
 def daily_count_weather_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out predictions of daily incident counts from weather and calendar."""
     i = Inputs(spark, source_dir)
-    daily = daily_condition_counts(weather_joined(spark, source_dir))
+    daily = daily_condition_counts(weather_counted(spark, source_dir))
     features = day_weather_features(site_weather(i.weather_summary(), i.stations()))
     path = f"{job_root(spark, 'daily_count_weather_model', source_dir)}/daily_features"
     rows = overwrite_table(daily_feature_rows(daily, features), path, "parquet")

@@ -50,6 +50,9 @@ def near_repeat_risk(register: DataFrame) -> DataFrame:
     square has any incident then, which takes one row per square and day. Only the remaining
     weeks are settled by comparing positions, so the work doesn't grow with the square of the
     number of incidents in one place.
+
+    Both large joins ask for a merge join. Spark estimates these tables from the size of compressed
+    files, which is far too low, and could otherwise collect millions of rows to broadcast them.
     """
     x, y, day = F.col("x"), F.col("y"), F.col("day")
     places = checkpointed(incident_places(register))
@@ -59,7 +62,7 @@ def near_repeat_risk(register: DataFrame) -> DataFrame:
     here = placed.select(*cell, "day").distinct().withColumn(
         "here", F.array_distinct(F.transform(F.collect_list("day").over(later), lambda d: _week(d - day))))
     last = places.agg(F.max("day") - DAYS).scalar()
-    starts = checkpointed(placed.where(day <= last).join(here, [*cell, "day"]).select("kind", "day", "x", "y", "n", "here"))
+    starts = checkpointed(placed.where(day <= last).join(here.hint("merge"), [*cell, "day"]).select("kind", "day", "x", "y", "n", "here"))
 
     every_week = F.sequence(F.lit(1), F.lit(WEEKS))
     keys = ["kind", "square_x", "square_y", "span"]
@@ -74,7 +77,7 @@ def near_repeat_risk(register: DataFrame) -> DataFrame:
         day.alias("then"), x.alias("there_x"), y.alias("there_y"))
     east, north = x - F.col("there_x"), y - F.col("there_y")
     compared = (
-        unsettled.join(followers, keys).withColumn("week", _week(F.col("then") - day))
+        unsettled.join(followers.hint("merge"), keys).withColumn("week", _week(F.col("then") - day))
         .where(F.array_contains("unsettled", F.col("week")) & (F.abs(east) <= NEARBY) & (F.abs(north) <= NEARBY))
         .where(east * east + north * north <= NEARBY * NEARBY)
         .select("kind", "day", "x", "y", "n", "week").distinct()

@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from skyblotter.operators.enrich import join_daily_weather
 from skyblotter.operators.gaps import complete_history
 from skyblotter.operators.repeats_nearby import near_repeat_risk
@@ -99,3 +101,19 @@ def test_near_repeats_at_the_limits(spark):
     got = {r.week: (r.incidents, r.repeated) for r in near_repeat_risk(incidents(spark, rows)).collect()}
     assert got == {w: (2, 2 if w in (1, 2, 8) else 0) for w in range(1, 9)}
     assert near_repeat_risk(incidents(spark, rows).limit(0)).collect() == []
+
+
+def test_near_repeats_never_broadcast_the_incidents(spark):
+    """15,000 places far apart with an incident every two weeks, while only small tables may be broadcast."""
+    place, day = F.col("id") % 15_000, (F.col("id") / 15_000).cast("int") * 14
+    given = {"primarytype": F.lit("THEFT"), "happeddate": F.date_format(F.date_add(F.lit(START), day), "MM/dd/yyyy"),
+             "xcoordinate": (place % 150 * 2_000).cast("string"), "ycoordinate": (F.floor(place / 150) * 2_000).cast("string")}
+    rows = spark.range(150_000).select(*[given.get(c, F.lit(None).cast("string")).alias(c) for c in RAW_INCIDENT_FIELDS])
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "20m")
+        got = {r.week: (r.incidents, r.repeated) for r in near_repeat_risk(rows).collect()}
+    finally:
+        spark.conf.set(limit, before)
+    assert got == {w: (90_000, 0 if w % 2 else 90_000) for w in range(1, 9)}
